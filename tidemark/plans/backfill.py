@@ -37,12 +37,13 @@ def status_summary_history(history: DataFrame) -> DataFrame:
     """Status summary after every batch, as one DataFrame keyed by (version, status)."""
     require_columns(history, [ORDERS.key, TIMESTAMP_COLUMN], ORDERS.history_name)
     versions = batch_versions(history).checkpoint(eager=True)
-    if versions.count() <= _BROADCAST_BATCHES:
-        versions = F.broadcast(versions)
-    same_batch = history[RUN_COLUMN].eqNullSafe(versions[RUN_COLUMN]) & history[TIMESTAMP_COLUMN].eqNullSafe(
-        versions[TIMESTAMP_COLUMN]
+    lookup = versions.select(
+        F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts"), F.col("version").alias("__version")
     )
-    stamped = history.join(versions, same_batch).select(history["*"], versions["version"])
+    if versions.count() <= _BROADCAST_BATCHES:
+        lookup = F.broadcast(lookup)
+    same_batch = F.col(RUN_COLUMN).eqNullSafe(F.col("__run")) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.col("__ts"))
+    stamped = history.join(lookup, same_batch).drop("__run", "__ts").withColumnRenamed("__version", "version")
     # One row per order and batch: the order's version in that batch.  Both
     # windows below are clustered by order id, so one shuffle serves them.
     per_batch = latest_per_key(stamped.repartition(ORDERS.key), [ORDERS.key, "version"], ORDERS.history_name)
@@ -82,7 +83,11 @@ def status_summary_history(history: DataFrame) -> DataFrame:
     first_seen = per_version.groupBy("status").agg(F.min("version").alias("__first"))
     grid = first_seen.select("status", F.explode(F.sequence("__first", F.lit(last_version))).alias("version"))
     running = Window.partitionBy("status").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.join(per_version, ["status", "version"], "left").select(
+    changes_at = per_version.select(
+        F.col("status").alias("__status"), F.col("version").alias("__at"), "n", "amount", "priced"
+    )
+    same_cell = F.col("status").eqNullSafe(F.col("__status")) & (F.col("version") == F.col("__at"))
+    filled = grid.join(changes_at, same_cell, "left").select(
         "version",
         "status",
         F.sum(F.coalesce("n", F.lit(0))).over(running).alias("order_count"),
