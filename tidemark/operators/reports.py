@@ -105,27 +105,37 @@ def top_customers(orders: DataFrame, customers: DataFrame, partitions: int | Non
     return ranked.select("customer_id", "full_name", "country", "total_spent", "order_count", "rank")
 
 
+def _missing_keys(orders: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct ``key`` values referenced by ``orders`` that ``dimension`` lacks, NULL included."""
+    referenced = orders.select(key).distinct()
+    known = dimension.select(key).where(F.col(key).isNotNull()).distinct()
+    return referenced.join(known, key, "left_anti").select(F.col(key).alias(f"__{key}"), F.lit(True).alias(flag))
+
+
 def orphan_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders that the category or customer report drops, with the reason.
 
     ``product_missing`` / ``customer_missing`` are true when the reference is
-    NULL or matches no row of the given dimension table.
+    NULL or matches no row of the given dimension table.  The dimensions are
+    compared with the distinct keys the orders reference, which the map-side
+    aggregation shrinks before any shuffle; only the (usually few) missing
+    keys are then joined back to the orders, which AQE broadcasts when their
+    measured size allows, so the orders are not shuffled by a customer key
+    that may hold a large share of them.
     """
-    product_keys = products.select("product_id", F.lit(True).alias("__product_found")).dropDuplicates(["product_id"])
-    customer_keys = customers.select("customer_id", F.lit(True).alias("__customer_found")).dropDuplicates(
-        ["customer_id"]
-    )
+    missing_products = _missing_keys(orders, products, "product_id", "product_missing")
+    missing_customers = _missing_keys(orders, customers, "customer_id", "customer_missing")
     flagged = (
         orders.select("order_id", "customer_id", "product_id", "status")
-        .join(product_keys, "product_id", "left")
-        .join(customer_keys, "customer_id", "left")
+        .join(missing_products, F.col("product_id").eqNullSafe(F.col("__product_id")), "left")
+        .join(missing_customers, F.col("customer_id").eqNullSafe(F.col("__customer_id")), "left")
         .select(
             "order_id",
             "customer_id",
             "product_id",
             "status",
-            F.col("__product_found").isNull().alias("product_missing"),
-            F.col("__customer_found").isNull().alias("customer_missing"),
+            F.coalesce("product_missing", F.lit(False)).alias("product_missing"),
+            F.coalesce("customer_missing", F.lit(False)).alias("customer_missing"),
         )
     )
     return flagged.where(F.col("product_missing") | F.col("customer_missing"))

@@ -56,10 +56,15 @@ def publish(df: DataFrame, root: str, partition_by=None) -> tuple[int, int]:
     spark = df.sparkSession
     listing = _listing(spark, root)
     version = max(listing) + 1 if listing else 0
+    partitioned = bool(partition_by) and all(c in df.columns for c in partition_by)
+    if partitioned:
+        # Cluster rows by partition value; AQE splits a large day over several
+        # tasks, so each task writes few folders and files stay well sized.
+        df = df.hint("rebalance", *partition_by)
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("errorifexists")
-    if partition_by and all(c in df.columns for c in partition_by):
+    if partitioned:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
     return version, int(observation.get["rows"])
