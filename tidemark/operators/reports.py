@@ -121,7 +121,8 @@ def orphan_orders(orders: DataFrame, products: DataFrame, customers: DataFrame)
     aggregation shrinks before any shuffle; only the (usually few) missing
     keys are then joined back to the orders, which AQE broadcasts when their
     measured size allows, so the orders are not shuffled by a customer key
-    that may hold a large share of them.
+    that may hold a large share of them.  ``orders`` is read three times:
+    pass a stored table or a checkpointed DataFrame, not a costly plan.
     """
     missing_products = _missing_keys(orders, products, "product_id", "product_missing")
     missing_customers = _missing_keys(orders, customers, "customer_id", "customer_missing")

@@ -27,7 +27,7 @@ from tidemark.plans.backfill import publish_status_versions, read_status_version
 from tidemark.plans.layers import publish_reports as publish_reports_from
 from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
-from tidemark.session import work_dir
+from tidemark.session import checkpoint_root, work_dir
 from tidemark.sources.history import read_history
 from tidemark.sources.storage import parquet_table_path
 from tidemark.tables import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TIMESTAMP_COLUMN, TableSpec
@@ -137,8 +137,15 @@ def top_customers_as_of(spark: SparkSession, folder: str, instant=AS_OF) -> Data
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Current orders whose product or customer has no current row."""
-    return orphans_of(current(spark, folder, ORDERS), current(spark, folder, PRODUCTS), current(spark, folder, CUSTOMERS))
+    """Current orders whose product or customer has no current row.
+
+    The orders are read by three branches of the plan, so their current rows
+    (four columns) are checkpointed once instead of deduplicating the history
+    three times.
+    """
+    checkpoint_root(spark)
+    orders = current(spark, folder, ORDERS).select("order_id", "customer_id", "product_id", "status")
+    return orphans_of(orders.checkpoint(eager=True), current(spark, folder, PRODUCTS), current(spark, folder, CUSTOMERS))
 
 
 # Lineage and audits ---------------------------------------------------------
