@@ -23,7 +23,7 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.operators.reports import orders_summary_by_status, revenue_by_category, top_customers
 from tidemark.operators.stamp import stamp
 from tidemark.sources.history import append_history, read_history
-from tidemark.sources.jdbc import KeyRanges, read_table
+from tidemark.sources.jdbc import KeyRanges, key_ranges, read_table
 from tidemark.sources.versions import publish, read_version
 from tidemark.tables import CUSTOMERS, ORDERS, PARTITION_COLUMNS, PRODUCTS, TABLES, TableSpec
 
@@ -51,17 +51,22 @@ def ingest_batch(
     properties: Mapping[str, str] | None = None,
     splits: Mapping[str, KeyRanges] | None = None,
     fetchsize: int | None = None,
+    split_partitions: int | None = None,
 ) -> DataFrame:
     """Extract each source table whole, stamp it with ``run`` and append it.
 
     Source table ``spec.name`` goes to ``<history_root>/<spec.name>``.  A
     retry is a new run and appends another batch; nothing written before
-    changes.  Returns one row per table with the rows appended and the
-    lineage values written.
+    changes.  A table is read in parallel key ranges when ``splits`` names
+    them, or, with ``split_partitions``, over that many ranges of its
+    business key between the key's MIN and MAX.  Returns one row per table
+    with the rows appended and the lineage values written.
     """
     rows = []
     for spec in tables:
         split = (splits or {}).get(spec.name)
+        if split is None and split_partitions:
+            split = key_ranges(spark, url, spec.name, spec.key, split_partitions, properties)
         source = read_table(spark, url, spec.name, properties, split, fetchsize)
         observation = Observation()
         batch = stamp(source, run).observe(observation, F.count(F.lit(1)).alias("rows"))

@@ -57,9 +57,11 @@ def publish(df: DataFrame, root: str, partition_by=None) -> tuple[int, int]:
     listing = _listing(spark, root)
     version = max(listing) + 1 if listing else 0
     partitioned = bool(partition_by) and all(c in df.columns for c in partition_by)
-    if partitioned:
+    if partitioned and spark.conf.get("spark.sql.adaptive.enabled", "true") == "true":
         # Cluster rows by partition value; AQE splits a large day over several
         # tasks, so each task writes few folders and files stay well sized.
+        # Without AQE the hint would put a whole day into one task, so the
+        # rows are then written from their existing partitions.
         df = df.hint("rebalance", *partition_by)
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
