@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.latest import latest_per_key, recency_order
 from tidemark.tables import PARTITION_COLUMNS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
 BATCH_COLUMNS = (RUN_COLUMN, TIMESTAMP_COLUMN, *PARTITION_COLUMNS)
@@ -37,3 +38,29 @@ def history_batch_counts(histories: Mapping[TableSpec, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def deleted_keys(history: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys the newest snapshot of a history lacks, with the batch that last held them.
+
+    Source deletes never reach the current table: such a key keeps its last
+    row there.  The newest snapshot is the batch with the greatest
+    ingestion_timestamp (then run_id); a key whose latest row comes from any
+    other batch, the legacy one included, was deleted at the source.  The
+    newest batch is found by one global aggregate of a single row.
+    """
+    newest = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).orderBy(*recency_order()[:2]).limit(1).collect()
+    if not newest:
+        return history.sparkSession.createDataFrame([], DELETED_SCHEMA)
+    run_id, ts = newest[0]
+    current = latest_per_key(history, spec.key, spec.history_name)
+    in_newest = F.col(RUN_COLUMN).eqNullSafe(F.lit(run_id)) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.lit(ts).cast("timestamp"))
+    return current.where(~in_newest).select(
+        F.lit(spec.name).alias("table_name"),
+        F.col(spec.key).cast("long").alias("key"),
+        F.col(RUN_COLUMN).alias("last_run_id"),
+        F.col(TIMESTAMP_COLUMN).alias("last_ingestion_timestamp"),
+    )
+
+
+DELETED_SCHEMA = "table_name string, key bigint, last_run_id string, last_ingestion_timestamp timestamp"

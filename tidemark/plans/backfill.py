@@ -33,10 +33,16 @@ def batch_versions(history: DataFrame) -> DataFrame:
     return batches.withColumn("version", (F.row_number().over(order) - 1).cast("int"))
 
 
-def status_summary_history(history: DataFrame) -> DataFrame:
-    """Status summary after every batch, as one DataFrame keyed by (version, status)."""
+def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """One row per order and batch: the order as that batch stored it, with the batch's version.
+
+    The result is hash-partitioned by order id, so windows per order that
+    follow need no further shuffle.
+    """
     require_columns(history, [ORDERS.key, TIMESTAMP_COLUMN], ORDERS.history_name)
-    versions = batch_versions(history).checkpoint(eager=True)
+    if versions is None:
+        checkpoint_root(history.sparkSession)
+        versions = batch_versions(history).checkpoint(eager=True)
     lookup = versions.select(
         F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts"), F.col("version").alias("__version")
     )
@@ -44,9 +50,16 @@ def status_summary_history(history: DataFrame) -> DataFrame:
         lookup = F.broadcast(lookup)
     same_batch = F.col(RUN_COLUMN).eqNullSafe(F.col("__run")) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.col("__ts"))
     stamped = history.join(lookup, same_batch).drop("__run", "__ts").withColumnRenamed("__version", "version")
-    # One row per order and batch: the order's version in that batch.  Both
-    # windows below are clustered by order id, so one shuffle serves them.
-    per_batch = latest_per_key(stamped.repartition(ORDERS.key), [ORDERS.key, "version"], ORDERS.history_name)
+    return latest_per_key(stamped.repartition(ORDERS.key), [ORDERS.key, "version"], ORDERS.history_name)
+
+
+def status_summary_history(history: DataFrame) -> DataFrame:
+    """Status summary after every batch, as one DataFrame keyed by (version, status)."""
+    require_columns(history, [ORDERS.key, TIMESTAMP_COLUMN], ORDERS.history_name)
+    checkpoint_root(history.sparkSession)
+    versions = batch_versions(history).checkpoint(eager=True)
+    # Both windows below are clustered by order id, so one shuffle serves them.
+    per_batch = order_snapshots(history, versions)
     by_order = Window.partitionBy(ORDERS.key).orderBy("version")
     changes = per_batch.select(
         "version",
@@ -107,6 +120,30 @@ def status_summary_history(history: DataFrame) -> DataFrame:
     return summary
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How order statuses move between consecutive snapshots of the same order.
+
+    For every pair of consecutive batches holding an order, a change of its
+    status (exactly as stored, NULL a value of its own) is one transition.
+    Output per (from_status, to_status): the transitions and the distinct
+    orders that made them.  Counting is a plain aggregation, so a common move
+    such as pending to completed is combined map-side.
+    """
+    by_order = Window.partitionBy(ORDERS.key).orderBy("version")
+    moves = order_snapshots(history).select(
+        ORDERS.key,
+        F.lag("status").over(by_order).alias("from_status"),
+        F.col("status").alias("to_status"),
+        (F.row_number().over(by_order) > 1).alias("__has_previous"),
+    )
+    changed = moves.where(F.col("__has_previous") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    per_order = changed.groupBy("from_status", "to_status", ORDERS.key).agg(F.count(F.lit(1)).alias("__n"))
+    return per_order.groupBy("from_status", "to_status").agg(
+        F.sum("__n").cast("long").alias("transition_count"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+
+
 def publish_status_versions(spark: SparkSession, history: DataFrame, report_root: str) -> list[int]:
     """Publish the summary after each batch as versions 0, 1, ... of ``report_root``.
 

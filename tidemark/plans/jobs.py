@@ -23,7 +23,9 @@ from tidemark.operators.reports import orphan_orders as orphans_of
 from tidemark.operators.reports import revenue_by_category as category_revenue
 from tidemark.operators.reports import top_customers as ranked_customers
 from tidemark.operators.stamp import stamp
+from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.plans.backfill import publish_status_versions, read_status_versions
+from tidemark.plans.backfill import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
 from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
@@ -176,6 +178,17 @@ def history_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return batch_counts_of({spec: history(spark, folder, spec) for spec in TABLES})
 
 
+def deleted_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per history table, the keys its newest snapshot lacks and the batch that last held them."""
+    parts = [deleted_keys_of(history(spark, folder, spec), spec) for spec in TABLES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often order statuses changed from one value to another between snapshots."""
+    return transitions_of(history(spark, folder, ORDERS))
+
+
 def preview_stage(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` current orders by order_id."""
     return preview(current(spark, folder, ORDERS), ORDERS.key, n)
