@@ -19,8 +19,14 @@ def build_session(app_name: str = "tidemark", master: str | None = None, conf: d
         builder = builder.master(master)
     settings = {
         "spark.sql.session.timeZone": "UTC",
+        # AQE coalesces small shuffle partitions, splits skewed ones and
+        # turns joins into broadcasts once a side's measured size allows.
         "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.io.compression.codec": "zstd",
         "spark.ui.enabled": "false",
     }
     settings.update(conf or {})
