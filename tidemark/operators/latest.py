@@ -44,7 +44,7 @@ def latest_per_key(
 
     The whole winning row is kept, NULL fields included; nothing falls back to
     an older version.  NULL keys form one group.  Rows tied on every ordering
-    column are copies by the history's contract, so any of them may win.
+    column are copies, as the history guarantees, so any of them may win.
 
     Spark plans this as a partial top-1 before the shuffle on the key and a
     final top-1 after it (``WindowGroupLimit``), so a key with many versions
