@@ -37,3 +37,16 @@ def test_status_transitions_count_changes_only(spark):
     got = sorted(((r["from_status"], r["to_status"], r["transition_count"], r["order_count"])
                   for r in status_transitions(history).collect()), key=repr)
     assert got == sorted([("pending", "completed", 1, 1), ("completed", "refunded", 1, 1), ("pending", None, 1, 1)], key=repr)
+
+
+def test_attribute_changes_compare_nulls_as_values(spark):
+    from builders import customers_history
+    from tidemark.plans.backfill import attribute_changes
+
+    history = customers_history(spark, [
+        (1, "Ada", "Lee", "PL", None, None), (1, "Ada", "Lee", "PL", None, None),
+        (1, "Ada", None, "PL", T1, "r1"), (1, "Ada", None, "DE", T2, "r2"),
+        (2, "Bo", "Ng", "US", T1, "r1"), (2, "Bo", "Ng", "US", T2, "r2"),
+    ])
+    got = sorted((r["customer_id"], r["run_id"], r["changed_columns"]) for r in attribute_changes(history).collect())
+    assert got == [(1, "r1", ["last_name"]), (1, "r2", ["country"])]

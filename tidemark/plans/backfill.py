@@ -19,7 +19,7 @@ from tidemark.operators.latest import latest_per_key, require_columns
 from tidemark.operators.reports import MONEY_SUM
 from tidemark.session import checkpoint_root
 from tidemark.sources.versions import publish, read_version
-from tidemark.tables import ORDERS, RUN_COLUMN, TIMESTAMP_COLUMN
+from tidemark.tables import CUSTOMERS, ORDERS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
 SUMMARY_COLUMNS = ("version", "run_id", "ingestion_timestamp", "status", "order_count", "total_revenue", "pct_of_total")
 # Batches are few (one per run), far below this; beyond it the batch table is joined by shuffle.
@@ -34,12 +34,17 @@ def batch_versions(history: DataFrame) -> DataFrame:
 
 
 def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """One row per order and batch: the order as that batch stored it, with the batch's version.
+    """One row per order and batch: the order as that batch stored it, with the batch's version."""
+    return snapshots(history, ORDERS, versions)
 
-    The result is hash-partitioned by order id, so windows per order that
+
+def snapshots(history: DataFrame, spec: TableSpec, versions: DataFrame | None = None) -> DataFrame:
+    """One row per key and batch: the row as that batch stored it, with the batch's version.
+
+    The result is hash-partitioned by the key, so windows per key that
     follow need no further shuffle.
     """
-    require_columns(history, [ORDERS.key, TIMESTAMP_COLUMN], ORDERS.history_name)
+    require_columns(history, [spec.key, TIMESTAMP_COLUMN], spec.history_name)
     if versions is None:
         checkpoint_root(history.sparkSession)
         versions = batch_versions(history).checkpoint(eager=True)
@@ -50,7 +55,7 @@ def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> Da
         lookup = F.broadcast(lookup)
     same_batch = F.col(RUN_COLUMN).eqNullSafe(F.col("__run")) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.col("__ts"))
     stamped = history.join(lookup, same_batch).drop("__run", "__ts").withColumnRenamed("__version", "version")
-    return latest_per_key(stamped.repartition(ORDERS.key), [ORDERS.key, "version"], ORDERS.history_name)
+    return latest_per_key(stamped.repartition(spec.key), [spec.key, "version"], spec.history_name)
 
 
 def status_summary_history(history: DataFrame) -> DataFrame:
@@ -144,6 +149,27 @@ def status_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def attribute_changes(history: DataFrame, spec: TableSpec = CUSTOMERS, columns=None) -> DataFrame:
+    """Snapshots in which a key's attributes differ from its previous snapshot.
+
+    ``columns`` defaults to the table's source columns other than the key.
+    Values compare exactly as stored, NULL equal to NULL.  Output: the key,
+    the run id and instant of the snapshot that changed, and the sorted names
+    of the changed columns; the first snapshot of a key is not a change.
+    """
+    columns = sorted(columns or [c for c in spec.columns if c != spec.key])
+    by_key = Window.partitionBy(spec.key).orderBy("version")
+    flags = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_key)), F.lit(c)) for c in columns]
+    moves = snapshots(history, spec).select(
+        spec.key,
+        RUN_COLUMN,
+        TIMESTAMP_COLUMN,
+        F.array_compact(F.array(*flags)).alias("changed_columns"),
+        (F.row_number().over(by_key) > 1).alias("__has_previous"),
+    )
+    return moves.where(F.col("__has_previous") & (F.size("changed_columns") > 0)).drop("__has_previous")
+
+
 def publish_status_versions(spark: SparkSession, history: DataFrame, report_root: str) -> list[int]:
     """Publish the summary after each batch as versions 0, 1, ... of ``report_root``.
 

@@ -24,7 +24,7 @@ from tidemark.operators.reports import revenue_by_category as category_revenue
 from tidemark.operators.reports import top_customers as ranked_customers
 from tidemark.operators.stamp import stamp
 from tidemark.operators.audit import deleted_keys as deleted_keys_of
-from tidemark.plans.backfill import publish_status_versions, read_status_versions
+from tidemark.plans.backfill import attribute_changes, publish_status_versions, read_status_versions
 from tidemark.plans.backfill import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
 from tidemark.plans.layers import refresh_current as refresh_current_from
@@ -189,6 +189,11 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return transitions_of(history(spark, folder, ORDERS))
 
 
+def customer_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer snapshots whose name, email or country differ from the previous snapshot."""
+    return attribute_changes(history(spark, folder, CUSTOMERS), CUSTOMERS)
+
+
 def preview_stage(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` current orders by order_id."""
     return preview(current(spark, folder, ORDERS), ORDERS.key, n)
