@@ -60,7 +60,7 @@ def odd():
     return data_dir("odd")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

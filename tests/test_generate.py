@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows, duckdb_rows, reference_sql
+from conftest import assert_same_rows, duckdb_rows, duckdb_sql
 from tidemark.operators.generate import CATEGORIES, STATUSES, generate_customers, generate_orders, generate_products
 from tidemark.plans import jobs
 
@@ -47,5 +47,5 @@ def test_null_price_gives_null_total(spark):
     assert {r["total_amount"] for r in generate_orders(customers, products, 20).collect()} == {None}
 
 
-def test_generate_orders_matches_reference_sql(spark, small):
-    assert_same_rows(jobs.generate_orders(spark, small), duckdb_rows(small, reference_sql("generate_orders")))
+def test_generate_orders_matches_duckdb(spark, small):
+    assert_same_rows(jobs.generate_orders(spark, small), duckdb_rows(small, duckdb_sql("generate_orders")))

@@ -1,10 +1,10 @@
-"""Every folder job against its reference SQL, on the sf0.01 and odd test tables."""
+"""Every folder job against its DuckDB statement, on the sf0.01 and odd test tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from conftest import SQL_DIR, assert_same_rows, duckdb_rows, reference_sql
+from conftest import SQL_DIR, assert_same_rows, duckdb_rows, duckdb_sql
 from tidemark.plans import jobs
 
 CHECKED = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "generate_orders")
@@ -12,9 +12,9 @@ CHECKED = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "generate_or
 
 @pytest.mark.parametrize("name", CHECKED)
 @pytest.mark.parametrize("scale", ["small", "odd"])
-def test_job_matches_reference_sql(spark, request, scale, name):
+def test_job_matches_duckdb(spark, request, scale, name):
     folder = request.getfixturevalue(scale)
-    assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(folder, reference_sql(name)))
+    assert_same_rows(getattr(jobs, name)(spark, folder), duckdb_rows(folder, duckdb_sql(name)))
 
 
 def test_validate_names_the_table_and_missing_columns(spark, small, tmp_path):

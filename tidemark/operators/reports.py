@@ -115,7 +115,7 @@ def _missing_keys(orders: DataFrame, dimension: DataFrame, key: str, flag: str)
 def orphan_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders that the category or customer report drops, with the reason.
 
-    ``product_missing`` / ``customer_missing`` are true when the reference is
+    ``product_missing`` / ``customer_missing`` are true when the key is
     NULL or matches no row of the given dimension table.  The dimensions are
     compared with the distinct keys the orders reference, which the map-side
     aggregation shrinks before any shuffle; only the (usually few) missing
