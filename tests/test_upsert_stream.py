@@ -65,3 +65,37 @@ def test_stream_survives_restart_and_late_rows(spark):
     before = versions(spark, current_root)
     stream_current(spark, incoming, schema, PRODUCTS, current_root, checkpoint).awaitTermination()
     assert versions(spark, current_root) == before
+
+
+def test_stream_recovers_from_a_failure_inside_a_micro_batch(spark, monkeypatch):
+    import tidemark.streaming.current as current_module
+
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    incoming, current_root, checkpoint = f"{root}/in", f"{root}/silver/products", f"{root}/_ckpt"
+    batches = [
+        products_history(spark, [(1, "a", T1, "r1"), (2, "b", T1, "r1")]),
+        products_history(spark, [(1, "a2", T2, "r2")]),
+        products_history(spark, [(3, "c", None, None), (2, "b-old", None, None)]),
+    ]
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(incoming)
+    real_publish = current_module.publish
+    calls = {"n": 0}
+
+    def failing_publish(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated failure while publishing")
+        return real_publish(*args, **kwargs)
+
+    monkeypatch.setattr(current_module, "publish", failing_publish)
+    query = stream_current(spark, incoming, batches[0].schema, PRODUCTS, current_root, checkpoint, max_files_per_trigger=1)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    monkeypatch.setattr(current_module, "publish", real_publish)
+    stream_current(spark, incoming, batches[0].schema, PRODUCTS, current_root, checkpoint, max_files_per_trigger=1).awaitTermination()
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    assert _rows(read_version(spark, current_root)) == _rows(latest_per_key(everything, "product_id"))
