@@ -23,6 +23,6 @@ def test_daily_then_refresh_from_the_command_line(spark):
     seed_source_tables(spark, url, tables, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     lake = tempfile.mkdtemp(prefix="tidemark-cli-")
     main(["daily", "--lake", lake, "--jdbc-url", url, "--jdbc-property", DERBY, "--split-partitions", "2", "--run-id", "r1"])
-    main(["refresh", "--lake", lake])
+    main(["refresh", "--lake", lake, "--size-shuffles"])
     assert versions(spark, f"{lake}/silver/orders") == [0, 1]
     assert versions(spark, f"{lake}/gold/top_customers") == [0]

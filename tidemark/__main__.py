@@ -14,7 +14,7 @@ import argparse
 from tidemark.functions.lineage import Run
 from tidemark.plans.daily import daily_run
 from tidemark.plans.layers import ingest_batch, publish_reports, refresh_current
-from tidemark.session import build_session
+from tidemark.session import build_session, input_bytes, shuffle_partitions_for
 from tidemark.tables import TABLES
 
 
@@ -27,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--split-partitions", type=int, help="read each source table in this many key ranges")
     parser.add_argument("--run-id", help="run id; a fresh UUID by default")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark settings")
+    parser.add_argument("--size-shuffles", action="store_true",
+                        help="set spark.sql.shuffle.partitions from the size of the histories")
     return parser
 
 
@@ -38,6 +40,9 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session("tidemark", conf=_pairs(args.conf))
     root = args.lake.rstrip("/")
+    if args.size_shuffles:
+        size = input_bytes(spark, [f"{root}/bronze/{spec.name}" for spec in TABLES])
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(size)))
     props = _pairs(args.jdbc_property)
     run = Run(args.run_id, Run.new().at) if args.run_id else Run.new()
     if args.layer in ("ingest", "daily") and not args.jdbc_url:

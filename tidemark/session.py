@@ -56,3 +56,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/tidemark/{label}-{uuid.uuid4().hex}"
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size in bytes of the files under ``paths``, from the file system's summary."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath):
+            total += int(fs.getContentSummary(jpath).getLength())
+    return total
+
+
+def shuffle_partitions_for(size_bytes: int, target_bytes: int = 256 * 1024**2, minimum: int = 8) -> int:
+    """Shuffle partitions that keep each around ``target_bytes`` of (compressed) input.
+
+    Parquet expands several times once decoded, so this is a starting count
+    for ``spark.sql.shuffle.partitions``; AQE then coalesces partitions that
+    turn out small and splits skewed ones.
+    """
+    return max(minimum, -(-size_bytes // target_bytes) * 4)
