@@ -27,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--split-partitions", type=int, help="read each source table in this many key ranges")
     parser.add_argument("--run-id", help="run id; a fresh UUID by default")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark settings")
+    parser.add_argument("--incremental", action="store_true",
+                        help="daily: merge the new batch into the stored current tables")
     parser.add_argument("--size-shuffles", action="store_true",
                         help="set spark.sql.shuffle.partitions from the size of the histories")
     return parser
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.layer == "publish":
         out = publish_reports(spark, f"{root}/silver", f"{root}/gold")
     else:
-        out = daily_run(spark, args.jdbc_url, root, run, props, split_partitions=args.split_partitions)
+        out = daily_run(spark, args.jdbc_url, root, run, props, split_partitions=args.split_partitions,
+                        incremental=args.incremental)
     out.show(truncate=False)
 
 
