@@ -27,10 +27,18 @@ _BROADCAST_BATCHES = 100_000
 
 
 def batch_versions(history: DataFrame) -> DataFrame:
-    """Distinct (run_id, ingestion_timestamp) batches numbered from 0 in ingestion order."""
-    batches = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).distinct()
-    order = Window.orderBy(F.col(TIMESTAMP_COLUMN).asc_nulls_first(), F.col(RUN_COLUMN).asc_nulls_first())
-    return batches.withColumn("version", (F.row_number().over(order) - 1).cast("int"))
+    """Distinct (run_id, ingestion_timestamp) batches numbered from 0 in ingestion order.
+
+    Batches are few (one per run), so they are collected once and the
+    numbered table is built on the driver.
+    """
+    spark = history.sparkSession
+    rows = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).distinct().collect()
+    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0] is not None, r[0] or ""))
+    return spark.createDataFrame(
+        [(r[0], r[1], number) for number, r in enumerate(ordered)],
+        f"{RUN_COLUMN} string, {TIMESTAMP_COLUMN} timestamp, version int",
+    )
 
 
 def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
@@ -46,8 +54,7 @@ def snapshots(history: DataFrame, spec: TableSpec, versions: DataFrame | None =
     """
     require_columns(history, [spec.key, TIMESTAMP_COLUMN], spec.history_name)
     if versions is None:
-        checkpoint_root(history.sparkSession)
-        versions = batch_versions(history).checkpoint(eager=True)
+        versions = batch_versions(history)
     lookup = versions.select(
         F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts"), F.col("version").alias("__version")
     )
@@ -61,8 +68,7 @@ def snapshots(history: DataFrame, spec: TableSpec, versions: DataFrame | None =
 def status_summary_history(history: DataFrame) -> DataFrame:
     """Status summary after every batch, as one DataFrame keyed by (version, status)."""
     require_columns(history, [ORDERS.key, TIMESTAMP_COLUMN], ORDERS.history_name)
-    checkpoint_root(history.sparkSession)
-    versions = batch_versions(history).checkpoint(eager=True)
+    versions = batch_versions(history)
     # Both windows below are clustered by order id, so one shuffle serves them.
     per_batch = order_snapshots(history, versions)
     by_order = Window.partitionBy(ORDERS.key).orderBy("version")

@@ -27,6 +27,7 @@ from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.plans.backfill import attribute_changes, publish_status_versions, read_status_versions
 from tidemark.plans.backfill import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
+from tidemark.plans.versions_report import revenue_by_category_history
 from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
 from tidemark.session import checkpoint_root, work_dir
@@ -138,6 +139,11 @@ def top_customers_as_of(spark: SparkSession, folder: str, instant=AS_OF) -> Data
     return ranked_customers(current_as_of(spark, folder, ORDERS, instant), current_as_of(spark, folder, CUSTOMERS, instant))
 
 
+def revenue_by_category_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The category report as it stood after each run of the histories."""
+    return revenue_by_category_history(history(spark, folder, ORDERS), history(spark, folder, PRODUCTS))
+
+
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders whose product or customer has no current row.
 
