@@ -51,3 +51,13 @@ def test_partitioned_publish(spark):
 def test_reading_an_empty_table_is_an_error(spark):
     with pytest.raises(FileNotFoundError):
         read_version(spark, _root())
+
+
+def test_delta_setting_selects_the_delta_source(spark):
+    spark.conf.set("tidemark.tableFormat", "delta")
+    try:
+        with pytest.raises(Exception, match="(?i)delta"):
+            publish(spark.range(1), _root())
+    finally:
+        spark.conf.unset("tidemark.tableFormat")
+    assert publish(spark.range(1), _root()) == (0, 1)

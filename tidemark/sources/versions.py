@@ -5,6 +5,11 @@ Each publish writes a new folder ``<root>/v<n>``.  Spark's committer writes
 the highest-numbered folder holding that marker and a failed or interrupted
 publish leaves the previous version current.  Older versions stay readable
 by number.  The convention assumes one writer per table.
+
+With the session setting ``tidemark.tableFormat=delta`` (and Delta Lake on
+the classpath) the same calls write Delta tables instead: a publish is an
+overwrite commit and versions are Delta versions read with ``versionAsOf``.
+That path is not exercised by the tests, which run without Delta.
 """
 
 from __future__ import annotations
@@ -37,8 +42,25 @@ def _listing(spark: SparkSession, root: str) -> dict[int, bool]:
     return found
 
 
+FORMAT_SETTING = "tidemark.tableFormat"
+
+
+def _delta(spark: SparkSession) -> bool:
+    return spark.conf.get(FORMAT_SETTING, "parquet").lower() == "delta"
+
+
+def _delta_versions(spark: SparkSession, root: str) -> list[int]:
+    fs, jroot, _ = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    history = spark.sql(f"DESCRIBE HISTORY delta.`{root}`").select("version").collect()
+    return sorted(int(r[0]) for r in history)
+
+
 def versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions of the table at ``root``, oldest first."""
+    if _delta(spark):
+        return _delta_versions(spark, root)
     return sorted(v for v, done in _listing(spark, root).items() if done)
 
 
@@ -54,6 +76,8 @@ def publish(df: DataFrame, root: str, partition_by=None) -> tuple[int, int]:
     Partitioning applies only when every partition column is present.
     """
     spark = df.sparkSession
+    if _delta(spark):
+        return _publish_delta(df, root, partition_by)
     listing = _listing(spark, root)
     version = max(listing) + 1 if listing else 0
     partitioned = bool(partition_by) and all(c in df.columns for c in partition_by)
@@ -72,8 +96,23 @@ def publish(df: DataFrame, root: str, partition_by=None) -> tuple[int, int]:
     return version, int(observation.get["rows"])
 
 
+def _publish_delta(df: DataFrame, root: str, partition_by) -> tuple[int, int]:
+    observation = Observation()
+    writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format("delta")
+    writer = writer.mode("overwrite").option("overwriteSchema", "true")
+    if partition_by and all(c in df.columns for c in partition_by):
+        writer = writer.partitionBy(*partition_by)
+    writer.save(root)
+    return _delta_versions(df.sparkSession, root)[-1], int(observation.get["rows"])
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """Read version ``version`` of the table at ``root``, or the newest complete one."""
+    if _delta(spark):
+        reader = spark.read.format("delta")
+        if version is not None:
+            reader = reader.option("versionAsOf", version)
+        return reader.load(root)
     done = versions(spark, root)
     if version is None:
         if not done:
