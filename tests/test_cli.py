@@ -26,3 +26,9 @@ def test_daily_then_refresh_from_the_command_line(spark):
     main(["refresh", "--lake", lake, "--size-shuffles"])
     assert versions(spark, f"{lake}/silver/orders") == [0, 1]
     assert versions(spark, f"{lake}/gold/top_customers") == [0]
+    # The stream reads the partitioned history and adds a version of the same rows.
+    main(["stream", "--lake", lake, "--table", "orders", "--once"])
+    assert versions(spark, f"{lake}/silver/orders") == [0, 1, 2]
+    from tidemark.sources.versions import read_version
+    streamed = read_version(spark, f"{lake}/silver/orders").select("order_id", "status", "run_id").collect()
+    assert [tuple(r) for r in streamed] == [(1, "pending", "r1")]

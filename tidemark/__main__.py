@@ -15,18 +15,23 @@ from tidemark.functions.lineage import Run
 from tidemark.plans.daily import daily_run
 from tidemark.plans.layers import ingest_batch, publish_reports, refresh_current
 from tidemark.session import build_session, input_bytes, shuffle_partitions_for
+from tidemark.sources.history import read_history
+from tidemark.streaming.current import stream_current
 from tidemark.tables import TABLES
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    parser.add_argument("layer", choices=["ingest", "refresh", "publish", "daily"])
+    parser.add_argument("layer", choices=["ingest", "refresh", "publish", "daily", "stream"])
     parser.add_argument("--lake", required=True, help="root holding bronze/, silver/ and gold/")
     parser.add_argument("--jdbc-url", help="source database, for ingest and daily")
     parser.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--split-partitions", type=int, help="read each source table in this many key ranges")
     parser.add_argument("--run-id", help="run id; a fresh UUID by default")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark settings")
+    parser.add_argument("--table", choices=[spec.name for spec in TABLES], help="stream: the table to keep current")
+    parser.add_argument("--trigger", default="1 minute", help="stream: polling interval")
+    parser.add_argument("--once", action="store_true", help="stream: process what has arrived, then stop")
     parser.add_argument("--incremental", action="store_true",
                         help="daily: merge the new batch into the stored current tables")
     parser.add_argument("--size-shuffles", action="store_true",
@@ -49,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     run = Run(args.run_id, Run.new().at) if args.run_id else Run.new()
     if args.layer in ("ingest", "daily") and not args.jdbc_url:
         raise SystemExit("--jdbc-url is required for ingest and daily")
+    if args.layer == "stream" and not args.table:
+        raise SystemExit("--table is required for stream")
     if args.layer == "ingest":
         out = ingest_batch(spark, args.jdbc_url, f"{root}/bronze", run, TABLES, props,
                            split_partitions=args.split_partitions)
@@ -56,6 +63,14 @@ def main(argv: list[str] | None = None) -> None:
         out = refresh_current(spark, {spec: f"{root}/bronze/{spec.name}" for spec in TABLES}, f"{root}/silver")
     elif args.layer == "publish":
         out = publish_reports(spark, f"{root}/silver", f"{root}/gold")
+    elif args.layer == "stream":
+        spec = next(spec for spec in TABLES if spec.name == args.table)
+        source = f"{root}/bronze/{spec.name}"
+        query = stream_current(spark, source, read_history(spark, source).schema, spec, f"{root}/silver/{spec.name}",
+                               f"{root}/_checkpoints/stream_{spec.name}", available_now=args.once,
+                               processing_time=args.trigger)
+        query.awaitTermination()
+        return
     else:
         out = daily_run(spark, args.jdbc_url, root, run, props, split_partitions=args.split_partitions,
                         incremental=args.incremental)
