@@ -5,6 +5,11 @@ The folder holds the shop's operational tables (``shop_customers``,
 (``bronze_customers``, ``bronze_products``, ``bronze_orders``).  Each job takes
 ``(spark, folder)`` and returns a DataFrame; jobs that publish tables write
 them into a new folder under the session's ``spark.checkpoint.dir``.
+
+Parameters beyond the folder are keyword arguments whose defaults fit the
+shop's history as it stands: the as-of instant falls between the first run
+of 2026-12-08 and its retry, and the daily run is the extraction of
+2026-12-15.  Pass other values to ask about other instants or runs.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.lineage import Run
+from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.operators.audit import history_batch_counts as batch_counts_of
 from tidemark.operators.generate import generate_orders as generate_orders_from
 from tidemark.operators.latest import latest_as_of, latest_per_key, missing_columns, require_columns
@@ -23,13 +29,12 @@ from tidemark.operators.reports import orphan_orders as orphans_of
 from tidemark.operators.reports import revenue_by_category as category_revenue
 from tidemark.operators.reports import top_customers as ranked_customers
 from tidemark.operators.stamp import stamp
-from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.plans.backfill import attribute_changes, publish_status_versions, read_status_versions
 from tidemark.plans.backfill import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
-from tidemark.plans.versions_report import revenue_by_category_history
 from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
+from tidemark.plans.versions_report import revenue_by_category_history
 from tidemark.session import checkpoint_root, work_dir
 from tidemark.sources.history import read_history
 from tidemark.sources.storage import parquet_table_path
