@@ -1,6 +1,7 @@
 """DataFrame operators: deduplication, reports, ranking, audits."""
 
-from tidemark.operators.audit import batch_counts, history_batch_counts
+from tidemark.operators.audit import batch_counts, deleted_keys, history_batch_counts
+from tidemark.operators.generate import generate_customers, generate_orders, generate_products
 from tidemark.operators.latest import (
     ingested_by,
     latest_as_of,
@@ -23,7 +24,11 @@ from tidemark.operators.stamp import stamp
 __all__ = [
     "batch_counts",
     "customer_spend",
+    "deleted_keys",
     "dense_rank_desc",
+    "generate_customers",
+    "generate_orders",
+    "generate_products",
     "history_batch_counts",
     "ingested_by",
     "latest_as_of",
