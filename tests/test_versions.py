@@ -61,3 +61,21 @@ def test_delta_setting_selects_the_delta_source(spark):
     finally:
         spark.conf.unset("tidemark.tableFormat")
     assert publish(spark.range(1), _root()) == (0, 1)
+
+
+def test_empty_partitioned_version_reads_back_empty(spark):
+    root = _root()
+    df = spark.range(5).select("id", F.lit(2026).alias("year"), F.lit(1).alias("month"), F.lit(2).alias("day")).where("id < 0")
+    version, rows = publish(df, root, ("year", "month", "day"))
+    back = read_version(spark, root, version)
+    assert rows == 0 and back.count() == 0
+    assert back.dtypes == df.dtypes
+
+
+def test_versions_keep_column_order_and_types(spark):
+    root = _root()
+    df = spark.range(6).select(F.col("id").cast("int").alias("year"), F.lit(1).alias("month"), F.lit(2).alias("day"), "id")
+    version, _ = publish(df, root, ("year", "month", "day"))
+    back = read_version(spark, root, version)
+    assert back.dtypes == df.dtypes
+    assert sorted(r["id"] for r in back.collect()) == list(range(6))

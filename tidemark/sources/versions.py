@@ -14,10 +14,12 @@ That path is not exercised by the tests, which run without Delta.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d+)$")
 
@@ -92,10 +94,39 @@ def publish(df: DataFrame, root: str, partition_by=None) -> tuple[int, int]:
     writer = observed.write.mode("errorifexists")
     if partitioned:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(root, version))
+    path = version_path(root, version)
+    writer.parquet(path)
+    _write_schema(spark, path, df.schema)
     return version, int(observation.get["rows"])
 
 
+_SCHEMA_FILE = "_tidemark_schema.json"
+
+
+def _write_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Record the schema beside the data, after the commit, for readers of empty versions."""
+    fs, _, jvm = _fs(spark, path)
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(path, _SCHEMA_FILE), True)
+    try:
+        out.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_schema(spark: SparkSession, path: str) -> StructType | None:
+    fs, _, jvm = _fs(spark, path)
+    file = jvm.org.apache.hadoop.fs.Path(path, _SCHEMA_FILE)
+    if not fs.exists(file):
+        return None
+    stream = fs.open(file)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return StructType.fromJson(json.loads(text))
+
+
 def _publish_delta(df: DataFrame, root: str, partition_by) -> tuple[int, int]:
     observation = Observation()
     writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.format("delta")
@@ -120,7 +151,11 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
         version = done[-1]
     elif version not in done:
         raise FileNotFoundError(f"version {version} of {root} is missing or incomplete")
-    return spark.read.parquet(version_path(root, version))
+    path = version_path(root, version)
+    schema = _read_schema(spark, path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def has_version(spark: SparkSession, root: str) -> bool:
