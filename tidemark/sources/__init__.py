@@ -3,7 +3,7 @@
 from tidemark.sources.history import append_history, read_history
 from tidemark.sources.jdbc import KeyRanges, key_ranges, load_tables, read_table
 from tidemark.sources.storage import parquet_table_path, s3a_options, table_path
-from tidemark.sources.versions import publish, read_version, version_path, versions
+from tidemark.sources.versions import publish, read_version, version_path
 
 __all__ = [
     "KeyRanges",
@@ -18,5 +18,4 @@ __all__ = [
     "s3a_options",
     "table_path",
     "version_path",
-    "versions",
 ]
