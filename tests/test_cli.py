@@ -32,3 +32,8 @@ def test_daily_then_refresh_from_the_command_line(spark):
     from tidemark.sources.versions import read_version
     streamed = read_version(spark, f"{lake}/silver/orders").select("order_id", "status", "run_id").collect()
     assert [tuple(r) for r in streamed] == [(1, "pending", "r1")]
+    # One run in the history: each backfilled report gets version 0.
+    main(["backfill", "--lake", lake])
+    assert versions(spark, f"{lake}/gold/orders_summary_by_status_by_batch") == [0]
+    assert versions(spark, f"{lake}/gold/revenue_by_category_by_run") == [0]
+    assert read_version(spark, f"{lake}/gold/revenue_by_category_by_run", 0).count() == 0

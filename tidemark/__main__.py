@@ -13,7 +13,9 @@ import argparse
 
 from tidemark.functions.lineage import Run
 from tidemark.plans.daily import daily_run
+from tidemark.plans.backfill import publish_status_versions
 from tidemark.plans.layers import ingest_batch, publish_reports, refresh_current
+from tidemark.plans.versions_report import publish_category_versions
 from tidemark.session import build_session, input_bytes, shuffle_partitions_for
 from tidemark.sources.history import read_history
 from tidemark.streaming.current import stream_current
@@ -22,7 +24,7 @@ from tidemark.tables import TABLES
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.splitlines()[0])
-    parser.add_argument("layer", choices=["ingest", "refresh", "publish", "daily", "stream"])
+    parser.add_argument("layer", choices=["ingest", "refresh", "publish", "daily", "stream", "backfill"])
     parser.add_argument("--lake", required=True, help="root holding bronze/, silver/ and gold/")
     parser.add_argument("--jdbc-url", help="source database, for ingest and daily")
     parser.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE")
@@ -63,6 +65,16 @@ def main(argv: list[str] | None = None) -> None:
         out = refresh_current(spark, {spec: f"{root}/bronze/{spec.name}" for spec in TABLES}, f"{root}/silver")
     elif args.layer == "publish":
         out = publish_reports(spark, f"{root}/silver", f"{root}/gold")
+    elif args.layer == "backfill":
+        orders = read_history(spark, f"{root}/bronze/orders")
+        products = read_history(spark, f"{root}/bronze/products")
+        written = [
+            ("orders_summary_by_status_by_batch",
+             len(publish_status_versions(spark, orders, f"{root}/gold/orders_summary_by_status_by_batch"))),
+            ("revenue_by_category_by_run",
+             len(publish_category_versions(orders, products, f"{root}/gold/revenue_by_category_by_run"))),
+        ]
+        out = spark.createDataFrame(written, "report_name string, versions int")
     elif args.layer == "stream":
         spec = next(spec for spec in TABLES if spec.name == args.table)
         source = f"{root}/bronze/{spec.name}"

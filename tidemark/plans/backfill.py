@@ -176,23 +176,29 @@ def attribute_changes(history: DataFrame, spec: TableSpec = CUSTOMERS, columns=N
     return moves.where(F.col("__has_previous") & (F.size("changed_columns") > 0)).drop("__has_previous")
 
 
-def publish_status_versions(spark: SparkSession, history: DataFrame, report_root: str) -> list[int]:
-    """Publish the summary after each batch as versions 0, 1, ... of ``report_root``.
+def publish_versions(summaries: DataFrame, report_root: str, count: int) -> list[int]:
+    """Publish rows of ``version`` 0 .. ``count``-1 as versions 0 .. ``count``-1 of ``report_root``.
 
-    The summaries are computed in one pass and checkpointed; each publish then
-    writes the few rows of one version.  Returns the version numbers written.
+    The summaries are checkpointed once; each publish then writes the few
+    rows of one version (possibly none).  ``report_root`` must be a new table,
+    so that version numbers line up.  Returns the version numbers written.
     """
-    checkpoint_root(spark)
-    summaries = status_summary_history(history).checkpoint(eager=True)
+    checkpoint_root(summaries.sparkSession)
+    stored = summaries.checkpoint(eager=True)
     written = []
-    for (version,) in summaries.select("version").distinct().orderBy("version").collect():
-        number, _ = publish(summaries.where(F.col("version") == version), report_root)
+    for version in range(count):
+        number, _ = publish(stored.where(F.col("version") == version), report_root)
         if number != version:
             raise RuntimeError(f"{report_root} already holds versions; backfill into a new table")
         written.append(number)
     return written
 
 
+def publish_status_versions(spark: SparkSession, history: DataFrame, report_root: str) -> list[int]:
+    """Publish the status summary after each batch as versions 0, 1, ... of ``report_root``."""
+    return publish_versions(status_summary_history(history), report_root, batch_versions(history).count())
+
+
 def read_status_versions(spark: SparkSession, report_root: str, numbers: list[int]) -> DataFrame:
     """Read the given versions of the status report back and stack them."""
     parts = [read_version(spark, report_root, n) for n in numbers]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key, require_columns
 from tidemark.operators.reports import MONEY_MEAN, MONEY_SUM
+from tidemark.plans.backfill import publish_versions
 from tidemark.tables import ORDERS, PARTITION_COLUMNS, PRODUCTS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
 # Runs are few (one a day); beyond this the run table is joined by shuffle.
@@ -168,3 +169,9 @@ def revenue_by_category_history(orders: DataFrame, products: DataFrame, status:
 
 SCHEMA = ("version int, run_id string, category string, total_revenue decimal(22,2), "
           "order_count bigint, avg_order_value decimal(16,6)")
+
+
+def publish_category_versions(orders: DataFrame, products: DataFrame, report_root: str) -> list[int]:
+    """Publish the category report after each run as versions 0, 1, ... of ``report_root``."""
+    _, runs = collected_run_versions(orders, products)
+    return publish_versions(revenue_by_category_history(orders, products), report_root, runs)
