@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from builders import T1, T2, orders_history, products_history
 from tidemark.operators.audit import batch_counts, deleted_keys
-from tidemark.plans.backfill import status_transitions
+from tidemark.plans.history_audits import status_transitions
 from tidemark.tables import PRODUCTS
 
 
@@ -41,7 +41,7 @@ def test_status_transitions_count_changes_only(spark):
 
 def test_attribute_changes_compare_nulls_as_values(spark):
     from builders import customers_history
-    from tidemark.plans.backfill import attribute_changes
+    from tidemark.plans.history_audits import attribute_changes
 
     history = customers_history(spark, [
         (1, "Ada", "Lee", "PL", None, None), (1, "Ada", "Lee", "PL", None, None),

@@ -12,7 +12,8 @@ from builders import T1, T2, orders_history, products_history
 from tidemark.functions.shares import share_percent
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.reports import orders_summary_by_status
-from tidemark.plans.backfill import batch_versions, status_summary_history
+from tidemark.plans.backfill import status_summary_history
+from tidemark.plans.snapshots import batch_versions
 from tidemark.plans.upsert import merge_latest
 from tidemark.tables import PRODUCTS
 

@@ -15,54 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.shares import share_percent
-from tidemark.operators.latest import latest_per_key, require_columns
+from tidemark.operators.latest import require_columns
 from tidemark.operators.reports import MONEY_SUM
+from tidemark.plans.snapshots import batch_versions, order_snapshots
 from tidemark.session import checkpoint_root
 from tidemark.sources.versions import publish, read_version
-from tidemark.tables import CUSTOMERS, ORDERS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
+from tidemark.tables import ORDERS, RUN_COLUMN, TIMESTAMP_COLUMN
 
 SUMMARY_COLUMNS = ("version", "run_id", "ingestion_timestamp", "status", "order_count", "total_revenue", "pct_of_total")
-# Batches are few (one per run), far below this; beyond it the batch table is joined by shuffle.
-_BROADCAST_BATCHES = 100_000
-
-
-def batch_versions(history: DataFrame) -> DataFrame:
-    """Distinct (run_id, ingestion_timestamp) batches numbered from 0 in ingestion order.
-
-    Batches are few (one per run), so they are collected once and the
-    numbered table is built on the driver.
-    """
-    spark = history.sparkSession
-    rows = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).distinct().collect()
-    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0] is not None, r[0] or ""))
-    return spark.createDataFrame(
-        [(r[0], r[1], number) for number, r in enumerate(ordered)],
-        f"{RUN_COLUMN} string, {TIMESTAMP_COLUMN} timestamp, version int",
-    )
-
-
-def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """One row per order and batch: the order as that batch stored it, with the batch's version."""
-    return snapshots(history, ORDERS, versions)
-
-
-def snapshots(history: DataFrame, spec: TableSpec, versions: DataFrame | None = None) -> DataFrame:
-    """One row per key and batch: the row as that batch stored it, with the batch's version.
-
-    The result is hash-partitioned by the key, so windows per key that
-    follow need no further shuffle.
-    """
-    require_columns(history, [spec.key, TIMESTAMP_COLUMN], spec.history_name)
-    if versions is None:
-        versions = batch_versions(history)
-    lookup = versions.select(
-        F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts"), F.col("version").alias("__version")
-    )
-    if versions.count() <= _BROADCAST_BATCHES:
-        lookup = F.broadcast(lookup)
-    same_batch = F.col(RUN_COLUMN).eqNullSafe(F.col("__run")) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.col("__ts"))
-    stamped = history.join(lookup, same_batch).drop("__run", "__ts").withColumnRenamed("__version", "version")
-    return latest_per_key(stamped.repartition(spec.key), [spec.key, "version"], spec.history_name)
 
 
 def status_summary_history(history: DataFrame) -> DataFrame:
@@ -131,51 +91,6 @@ def status_summary_history(history: DataFrame) -> DataFrame:
     return summary
 
 
-def status_transitions(history: DataFrame) -> DataFrame:
-    """How order statuses move between consecutive snapshots of the same order.
-
-    For every pair of consecutive batches holding an order, a change of its
-    status (exactly as stored, NULL a value of its own) is one transition.
-    Output per (from_status, to_status): the transitions and the distinct
-    orders that made them.  Counting is a plain aggregation, so a common move
-    such as pending to completed is combined map-side.
-    """
-    by_order = Window.partitionBy(ORDERS.key).orderBy("version")
-    moves = order_snapshots(history).select(
-        ORDERS.key,
-        F.lag("status").over(by_order).alias("from_status"),
-        F.col("status").alias("to_status"),
-        (F.row_number().over(by_order) > 1).alias("__has_previous"),
-    )
-    changed = moves.where(F.col("__has_previous") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-    per_order = changed.groupBy("from_status", "to_status", ORDERS.key).agg(F.count(F.lit(1)).alias("__n"))
-    return per_order.groupBy("from_status", "to_status").agg(
-        F.sum("__n").cast("long").alias("transition_count"),
-        F.count(F.lit(1)).alias("order_count"),
-    )
-
-
-def attribute_changes(history: DataFrame, spec: TableSpec = CUSTOMERS, columns=None) -> DataFrame:
-    """Snapshots in which a key's attributes differ from its previous snapshot.
-
-    ``columns`` defaults to the table's source columns other than the key.
-    Values compare exactly as stored, NULL equal to NULL.  Output: the key,
-    the run id and instant of the snapshot that changed, and the sorted names
-    of the changed columns; the first snapshot of a key is not a change.
-    """
-    columns = sorted(columns or [c for c in spec.columns if c != spec.key])
-    by_key = Window.partitionBy(spec.key).orderBy("version")
-    flags = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(by_key)), F.lit(c)) for c in columns]
-    moves = snapshots(history, spec).select(
-        spec.key,
-        RUN_COLUMN,
-        TIMESTAMP_COLUMN,
-        F.array_compact(F.array(*flags)).alias("changed_columns"),
-        (F.row_number().over(by_key) > 1).alias("__has_previous"),
-    )
-    return moves.where(F.col("__has_previous") & (F.size("changed_columns") > 0)).drop("__has_previous")
-
-
 def publish_versions(summaries: DataFrame, report_root: str, count: int) -> list[int]:
     """Publish rows of ``version`` 0 .. ``count``-1 as versions 0 .. ``count``-1 of ``report_root``.
 

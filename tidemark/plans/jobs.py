@@ -29,8 +29,9 @@ from tidemark.operators.reports import orphan_orders as orphans_of
 from tidemark.operators.reports import revenue_by_category as category_revenue
 from tidemark.operators.reports import top_customers as ranked_customers
 from tidemark.operators.stamp import stamp
-from tidemark.plans.backfill import attribute_changes, publish_status_versions, read_status_versions
-from tidemark.plans.backfill import status_transitions as transitions_of
+from tidemark.plans.backfill import publish_status_versions, read_status_versions
+from tidemark.plans.history_audits import attribute_changes
+from tidemark.plans.history_audits import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
 from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
