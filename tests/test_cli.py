@@ -37,3 +37,13 @@ def test_daily_then_refresh_from_the_command_line(spark):
     assert versions(spark, f"{lake}/gold/orders_summary_by_status_by_batch") == [0]
     assert versions(spark, f"{lake}/gold/revenue_by_category_by_run") == [0]
     assert read_version(spark, f"{lake}/gold/revenue_by_category_by_run", 0).count() == 0
+
+
+def test_help_and_missing_arguments():
+    import pytest
+
+    with pytest.raises(SystemExit) as done:
+        main(["--help"])
+    assert done.value.code == 0
+    with pytest.raises(SystemExit):
+        main(["stream", "--lake", "/nowhere"])
