@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from tidemark.llm.frames import add_columns
 
 #: Words and other short pieces of text whose ids a worker process remembers; the store starts anew when full.
-_CACHED = 700_000
+_CACHED = 800_000
 _WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_LOOSE_SPACE = regex.compile(r"\s (?=.)| \s", regex.DOTALL)
+#: White space other than the space and the line feed.
+_RARE_SPACES = tuple(c for c in map(chr, range(1 << 16)) if c not in " \n" and regex.match(r"\s", c))
 
 
 def _byte_letters() -> list[str]:
@@ -69,10 +70,10 @@ class Bpe:
         """Ids of text without special tokens, four bytes each."""
         # A single space between two other characters always begins a word, so what lies
         # between such spaces can be split and encoded by itself, and remembered.
-        if _LOOSE_SPACE.search(text):
+        if "  " in text or "\n " in text or " \n" in text or "\0" in text or any(c in text for c in _RARE_SPACES):
             pieces = _WORDS.findall(text)
         else:
-            pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _WORDS.findall(text)
+            pieces = text.replace(" ", "\0 ").split("\0")
         found = list(map(self._known.get, pieces))
         if None in found:
             found = [ids if ids is not None else self._piece(piece) for ids, piece in zip(found, pieces)]
@@ -97,23 +98,21 @@ class Bpe:
         that can merge, as one number made of its rank and place; an entry
         whose symbols have changed since is skipped.
         """
-        symbols: list[int | None] = [self.byte_ids[b] for b in word]
+        symbols: list[int | None] = list(map(self.byte_ids.__getitem__, word))
         end, rank_of, merges = len(symbols), self.ranks.get, self.merges
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         queue = [rank * end + i for i, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
         heapify(queue)
+        after, before = list(range(1, end + 1)), list(range(-1, end))
         while queue:
             rank, i = divmod(heappop(queue), end)
             left, right, made = merges[rank]
-            j = after[i]
-            if symbols[i] != left or j >= end or symbols[j] != right:
+            if symbols[i] != left or (j := after[i]) == end or symbols[j] != right:
                 continue
             symbols[i], symbols[j] = made, None
             after[i] = k = after[j]
-            if k < end:
-                before[k] = i
-                if (rank := rank_of((made, symbols[k]))) is not None:
-                    heappush(queue, rank * end + i)
+            before[k] = i
+            if k < end and (rank := rank_of((made, symbols[k]))) is not None:
+                heappush(queue, rank * end + i)
             if (h := before[i]) >= 0 and (rank := rank_of((symbols[h], made))) is not None:
                 heappush(queue, rank * end + h)
         return [s for s in symbols if s is not None]
@@ -134,17 +133,21 @@ def _description(docs: DataFrame, path: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())  # a few MB, whatever the data
 
 
+def with_encoded(docs: DataFrame, path: str, function: Callable[[Bpe, pa.RecordBatch], dict], fields: str) -> DataFrame:
+    """``docs`` and the columns ``fields`` that ``function`` makes of each batch with the vocabulary at ``path``."""
+    shared = _description(docs, path)
+    return add_columns(docs, lambda batch: function(_bpe(path, shared.value), batch), fields)
+
+
 def with_token_ids(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` and ``token_ids``, the ids of each whole text (null and empty texts: none).
 
     ``path`` is a byte-level BPE vocabulary in the tokenizers library's JSON
     form, which Spark's driver reads.  An existing ``token_ids`` column is replaced.
     """
-    shared = _description(docs, path)
-    return add_columns(docs, lambda batch: {"token_ids": [_bpe(path, shared.value).encode(t or "") for t in batch.column("text").to_pylist()]}, "token_ids array<int>")
+    return with_encoded(docs, path, lambda bpe, batch: {"token_ids": [bpe.encode(t or "") for t in batch.column("text").to_pylist()]}, "token_ids array<int>")
 
 
 def with_decoded(docs: DataFrame, path: str, name: str = "text") -> DataFrame:
     """``docs`` and the text that each row's ``token_ids`` stand for, in column ``name`` (null ids: empty)."""
-    shared = _description(docs, path)
-    return add_columns(docs, lambda batch: {name: [_bpe(path, shared.value).decode(ids or []) for ids in batch.column("token_ids").to_pylist()]}, f"`{name}` string")
+    return with_encoded(docs, path, lambda bpe, batch: {name: [bpe.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]}, f"`{name}` string")

@@ -154,7 +154,7 @@ def _outermost(element: Element, tags: tuple[str, ...]) -> list[Element]:
     return [found for part in element.parts if isinstance(part, Element) for found in _outermost(part, tags)]
 
 
-def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1, host_parts: int = 64) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``) with ``text``, the article of each page, in place of ``html``.
 
     An element subtree is part of a host's template if its tags and text recur
@@ -189,5 +189,8 @@ def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1) -> D
     def extracted(batch: pa.RecordBatch) -> dict:
         return {"text": [text_of(Page(html), set(template or ())) for html, template in zip(batch.column("html").to_pylist(), batch.column("_template").to_pylist())]}
 
-    joined = known.join(templates, "_host", "left").drop("_host")
+    # A host may own a large part of all pages: its short list goes to every part of them.
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(host_parts))
+    dealt = templates.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(host_parts - 1).cast("long"))))
+    joined = known.withColumn("_part", part.cast("long")).join(dealt, ["_host", "_part"], "left").drop("_host", "_part")
     return add_columns(joined, extracted, "text string").drop("html", "_template")

@@ -18,6 +18,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Article text of every page and its length in code points."""
     found = extract.main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
@@ -109,8 +113,16 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     ``tokenizer`` is a byte-level BPE vocabulary file, by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = bpe.with_decoded(bpe.with_token_ids(_table(spark, folder, "documents").select("doc_id", "text"), path), path)
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+    def digested(vocabulary: bpe.Bpe, batch: pa.RecordBatch) -> dict:
+        rows = []
+        for text in batch.column("text").to_pylist():
+            ids = vocabulary.encode(text or "").tolist()
+            rows.append((len(ids), _sha256(",".join(map(str, ids)).encode()), _sha256(vocabulary.decode(ids).encode())))
+        return dict(zip(("n_tokens", "ids_sha256", "decoded_sha256"), zip(*rows)))
+
+    encoded = bpe.with_encoded(_table(spark, folder, "documents").select("doc_id", "text"), path, digested, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.drop("text")
 
 
 def kept_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +131,7 @@ def kept_passages(spark: SparkSession, folder: str) -> DataFrame:
 
     def digested(batch: pa.RecordBatch) -> dict:
         words = (b" ".join((t or "").encode("utf-8", "surrogatepass").split()) for t in batch.column("text").to_pylist())
-        return {c: batch.column(c) for c in ("doc_id", "n_words", "n_removed")} | {"kept_sha256": [hashlib.sha256(w).hexdigest() for w in words]}
+        return {c: batch.column(c) for c in ("doc_id", "n_words", "n_removed")} | {"kept_sha256": [_sha256(w) for w in words]}
 
     return map_batches(kept, digested, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.llm.frames import add_columns, map_batches
+from tidemark.llm.frames import column, map_batches
 from tidemark.llm.hashing import span_hashes
 
 #: Documents are hashed together in blocks of about this many bytes.
@@ -84,7 +85,7 @@ def _hashes(docs: DataFrame, pick: Callable[[Windows, pa.RecordBatch, int], np.n
     def hashed(batch: pa.RecordBatch) -> dict:
         ids = batch.column("doc_id").to_numpy()
         found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
-        for first, texts in _blocks(batch.column("text").to_pylist()):
+        for first, texts in _blocks(_texts(batch)):
             w = Windows(texts, size)
             values, owners = getattr(w, what), w.doc[w.at]
             marked = pick(w, batch, first)
@@ -130,16 +131,20 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Only windows whose half-length anchor occurs in two documents are counted
     in Spark: the others can't be repeated, and they are nearly all.
     """
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    anchors = _hashes(known, lambda w, batch, first: None, window, "anchors")
+    # Both joins below take whole rows, so that they share one shuffle of the texts.
+    rows = docs.select("doc_id", F.struct(*[column(c) for c in docs.columns]).alias("row"))
+    known = rows.where("doc_id IS NOT NULL")
+    anchors = _hashes(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), lambda w, batch, first: None, window, "anchors")
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash")
     candidates = known.join(_per_document(anchors.join(shared, "hash")), "doc_id")
     windows = _hashes(candidates, lambda w, batch, first: _listed(w, batch, first, w.anchors), window, "hashes")
     holders = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = _per_document(windows.join(holders, "hash").where("doc_id > first").select("doc_id", "hash"))
 
+    kept = StructType([f for f in docs.schema if f.name.lower() not in ("n_words", "n_removed")])
+
     def cut(batch: pa.RecordBatch) -> dict:
-        texts, n_words, n_removed = batch.column("text").to_pylist(), [], []
+        texts, n_words, n_removed = _texts(batch), [], []
         for first, block in _blocks(texts):
             w = Windows(block, window)
             change = np.zeros(len(w.starts) + 1, dtype=np.int64)
@@ -155,8 +160,13 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                 if n_removed[-1]:
                     words = block[i].split()
                     texts[first + i] = b" ".join(words[k] for k in np.flatnonzero(~gone)).decode("utf-8", "surrogatepass")
-        return {"text": texts, "n_words": n_words, "n_removed": n_removed}
+        row = batch.column("row")
+        return {f.name: row.field(f.name) for f in kept} | {"text": texts, "n_words": n_words, "n_removed": n_removed}
+
+    unnamed = rows.where("doc_id IS NULL").withColumn("hashes", F.lit(None).cast("array<bigint>"))
+    return map_batches(known.join(repeated, "doc_id", "left").unionByName(unnamed), cut, StructType([*kept, *StructType.fromDDL("n_words long, n_removed long")]))
+
 
-    joined = docs.drop("hashes").join(repeated, "doc_id", "left")
-    return add_columns(joined, cut, "text string, n_words long, n_removed long").drop("hashes").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_words", "n_removed", "hashes")], "n_words", "n_removed")
+def _texts(batch: pa.RecordBatch) -> list[str | None]:
+    """The texts of a batch of documents, or of whole rows packed in ``row``."""
+    return (batch.column("row").field("text") if "row" in batch.schema.names else batch.column("text")).to_pylist()
