@@ -6,29 +6,12 @@ and ``odd``; each holds one ``<table>.parquet`` per table.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import os
 import tempfile
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "tidemark" / "plans" / "sql"
-TABLE_NAMES = (
-    "shop_customers",
-    "shop_products",
-    "shop_orders",
-    "bronze_customers",
-    "bronze_products",
-    "bronze_orders",
-)
-
-
-def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+from table_support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -58,44 +41,3 @@ def small():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
-
-
-def duckdb_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(value):
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return ("ts", value.astimezone(dt.timezone.utc).isoformat())
-    if isinstance(value, decimal.Decimal):
-        return ("dec", str(value.normalize()) if value == value else "nan")
-    if isinstance(value, float):
-        return ("num", round(value, 9))
-    if isinstance(value, int) and not isinstance(value, bool):
-        return ("num", value)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def normalise(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=repr)
-
-
-def assert_same_rows(df, expected_rows) -> None:
-    got = normalise(df.collect())
-    want = normalise(expected_rows)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

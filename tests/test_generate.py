@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same_rows, duckdb_rows, duckdb_sql
+from table_support import assert_same_rows, duckdb_rows, duckdb_sql
 from tidemark.operators.generate import CATEGORIES, STATUSES, generate_customers, generate_orders, generate_products
 from tidemark.plans import jobs
 

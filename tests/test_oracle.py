@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import SQL_DIR, assert_same_rows, duckdb_rows, duckdb_sql
+from table_support import SQL_DIR, assert_same_rows, duckdb_rows, duckdb_sql
 from tidemark.plans import jobs
 
 CHECKED = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "generate_orders")

@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--jdbc-url", help="source database, for ingest and daily")
     parser.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--split-partitions", type=int, help="read each source table in this many key ranges")
+    parser.add_argument("--source-schema", help="schema of the source tables, such as dbo")
     parser.add_argument("--run-id", help="run id; a fresh UUID by default")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark settings")
     parser.add_argument("--table", choices=[spec.name for spec in TABLES], help="stream: the table to keep current")
@@ -57,9 +58,10 @@ def main(argv: list[str] | None = None) -> None:
         size = input_bytes(spark, [f"{root}/bronze/{spec.name}" for spec in TABLES])
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(size)))
     props = _pairs(args.jdbc_property)
+    tables = [spec.in_schema(args.source_schema) for spec in TABLES] if args.source_schema else TABLES
     run = Run(args.run_id, Run.new().at) if args.run_id else Run.new()
     if args.layer == "ingest":
-        out = ingest_batch(spark, args.jdbc_url, f"{root}/bronze", run, TABLES, props,
+        out = ingest_batch(spark, args.jdbc_url, f"{root}/bronze", run, tables, props,
                            split_partitions=args.split_partitions)
     elif args.layer == "refresh":
         out = refresh_current(spark, {spec: f"{root}/bronze/{spec.name}" for spec in TABLES}, f"{root}/silver")
@@ -85,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     else:
         out = daily_run(spark, args.jdbc_url, root, run, props, split_partitions=args.split_partitions,
-                        incremental=args.incremental)
+                        incremental=args.incremental, tables=tables)
     out.show(truncate=False)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.latest import latest_per_key, recency_order
+from tidemark.operators.latest import latest_per_key
 from tidemark.tables import PARTITION_COLUMNS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
 BATCH_COLUMNS = (RUN_COLUMN, TIMESTAMP_COLUMN, *PARTITION_COLUMNS)
@@ -49,18 +49,13 @@ def deleted_keys(history: DataFrame, spec: TableSpec) -> DataFrame:
     other batch, the legacy one included, was deleted at the source.  The
     newest batch is found by one global aggregate of a single row.
     """
-    newest = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).orderBy(*recency_order()[:2]).limit(1).collect()
-    if not newest:
-        return history.sparkSession.createDataFrame([], DELETED_SCHEMA)
-    run_id, ts = newest[0]
-    current = latest_per_key(history, spec.key, spec.history_name)
-    in_newest = F.col(RUN_COLUMN).eqNullSafe(F.lit(run_id)) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.lit(ts).cast("timestamp"))
-    return current.where(~in_newest).select(
+    newest = history.select(F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts")).orderBy(
+        F.col("__ts").desc_nulls_last(), F.col("__run").desc_nulls_last()).limit(1)
+    in_newest = F.col(RUN_COLUMN).eqNullSafe(F.col("__run")) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.col("__ts"))
+    gone = latest_per_key(history, spec.key, spec.history_name).join(F.broadcast(newest.select("__run", "__ts")), in_newest, "left_anti")
+    return gone.select(
         F.lit(spec.name).alias("table_name"),
         F.col(spec.key).cast("long").alias("key"),
         F.col(RUN_COLUMN).alias("last_run_id"),
         F.col(TIMESTAMP_COLUMN).alias("last_ingestion_timestamp"),
     )
-
-
-DELETED_SCHEMA = "table_name string, key bigint, last_run_id string, last_ingestion_timestamp timestamp"

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.tables import PARTITION_COLUMNS, RUN_COLUMN, TIMESTAMP_COLUMN
+from tidemark.tables import LINEAGE_COLUMNS, PARTITION_COLUMNS, RUN_COLUMN, TIMESTAMP_COLUMN
 
 _RANK = "__recency_rank"
 
@@ -25,13 +25,14 @@ def require_columns(df: DataFrame, required: Sequence[str], table_name: str) ->
         raise RuntimeError(f"{table_name} is missing required columns: {missing}")
 
 
-def recency_order() -> list[Column]:
+def recency_order(columns: Sequence[str] = LINEAGE_COLUMNS) -> list[Column]:
     """Newest first: greater ingestion instant, then greater run id, then later day.
 
     NULL sorts below every value in each part, so legacy rows without lineage
-    lose to any stamped row but survive when alone.
+    lose to any stamped row but survive when alone.  Lineage columns that are
+    not among ``columns`` take no part.
     """
-    return [F.col(c).desc_nulls_last() for c in (TIMESTAMP_COLUMN, RUN_COLUMN, *PARTITION_COLUMNS)]
+    return [F.col(c).desc_nulls_last() for c in (TIMESTAMP_COLUMN, RUN_COLUMN, *PARTITION_COLUMNS) if c in columns]
 
 
 def latest_per_key(
@@ -52,7 +53,7 @@ def latest_per_key(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     require_columns(df, keys + [TIMESTAMP_COLUMN], table_name)
-    order = list(order) if order is not None else recency_order()
+    order = list(order) if order is not None else recency_order(df.columns)
     window = Window.partitionBy(*keys).orderBy(*order)
     return (
         df.withColumn(_RANK, F.row_number().over(window))

@@ -5,8 +5,8 @@ Version ``v`` is the status summary of the orders as they stood after batch
 versions come out of one distributed pass instead of one rebuild per batch:
 each order contributes, at every batch it appears in, +1 to its new status
 and -1 to the status it had before.  Summing those changes per (version,
-status) and accumulating over versions gives every summary, and the data is
-shuffled once, by order id.
+status) and accumulating over versions gives every summary, and only one row
+per order and batch is gathered by order.
 """
 
 from __future__ import annotations
@@ -19,17 +19,19 @@ from tidemark.operators.latest import require_columns
 from tidemark.operators.reports import MONEY_SUM
 from tidemark.plans.snapshots import batch_versions, order_snapshots
 from tidemark.session import checkpoint_root
-from tidemark.sources.versions import publish, read_version
+from tidemark.sources.versions import publish, read_versions
 from tidemark.tables import ORDERS, RUN_COLUMN, TIMESTAMP_COLUMN
 
 SUMMARY_COLUMNS = ("version", "run_id", "ingestion_timestamp", "status", "order_count", "total_revenue", "pct_of_total")
 
 
-def status_summary_history(history: DataFrame) -> DataFrame:
-    """Status summary after every batch, as one DataFrame keyed by (version, status)."""
+def status_summary_history(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Status summary after every batch, as one DataFrame keyed by (version, status).
+
+    ``versions`` are the history's numbered batches, if already at hand.
+    """
     require_columns(history, [ORDERS.key, TIMESTAMP_COLUMN], ORDERS.history_name)
-    versions = batch_versions(history)
-    # Both windows below are clustered by order id, so one shuffle serves them.
+    versions = versions or batch_versions(history)
     per_batch = order_snapshots(history, versions)
     by_order = Window.partitionBy(ORDERS.key).orderBy("version")
     changes = per_batch.select(
@@ -102,7 +104,7 @@ def publish_versions(summaries: DataFrame, report_root: str, count: int) -> list
     stored = summaries.checkpoint(eager=True)
     written = []
     for version in range(count):
-        number, _ = publish(stored.where(F.col("version") == version), report_root)
+        number, _ = publish(stored.where(F.col("version") == version).coalesce(1), report_root)
         if number != version:
             raise RuntimeError(f"{report_root} already holds versions; backfill into a new table")
         written.append(number)
@@ -111,13 +113,10 @@ def publish_versions(summaries: DataFrame, report_root: str, count: int) -> list
 
 def publish_status_versions(spark: SparkSession, history: DataFrame, report_root: str) -> list[int]:
     """Publish the status summary after each batch as versions 0, 1, ... of ``report_root``."""
-    return publish_versions(status_summary_history(history), report_root, batch_versions(history).count())
+    versions = batch_versions(history)
+    return publish_versions(status_summary_history(history, versions), report_root, versions.count())
 
 
 def read_status_versions(spark: SparkSession, report_root: str, numbers: list[int]) -> DataFrame:
     """Read the given versions of the status report back and stack them."""
-    parts = [read_version(spark, report_root, n) for n in numbers]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*SUMMARY_COLUMNS)
+    return read_versions(spark, report_root, numbers).select(*SUMMARY_COLUMNS)

@@ -22,8 +22,8 @@ from tidemark.functions.lineage import Run
 from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.operators.audit import history_batch_counts as batch_counts_of
 from tidemark.operators.generate import generate_orders as generate_orders_from
-from tidemark.operators.latest import latest_as_of, latest_per_key, missing_columns, require_columns
-from tidemark.operators.preview import preview
+from tidemark.operators.latest import latest_as_of, latest_per_key
+from tidemark.operators.preview import preview_latest
 from tidemark.operators.reports import orders_summary_by_status as status_summary
 from tidemark.operators.reports import orphan_orders as orphans_of
 from tidemark.operators.reports import revenue_by_category as category_revenue
@@ -37,7 +37,7 @@ from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
 from tidemark.plans.versions_report import revenue_by_category_history
 from tidemark.session import checkpoint_root, work_dir
-from tidemark.sources.history import read_history
+from tidemark.sources.history import absent_columns, read_history
 from tidemark.sources.storage import parquet_table_path
 from tidemark.tables import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TIMESTAMP_COLUMN, TableSpec
 
@@ -172,16 +172,15 @@ def stamp_batch(spark: SparkSession, folder: str, run: Run = DAILY_RUN) -> DataF
 def validate_history_columns(spark: SparkSession, folder: str, raise_on_missing: bool = True) -> DataFrame:
     """Required key and timestamp columns missing from each history table.
 
-    Only schemas are inspected.  With ``raise_on_missing`` a table lacking a
+    Only file footers are read, and no Spark job starts.  With ``raise_on_missing`` a table lacking a
     column raises ``RuntimeError`` naming it and its sorted missing columns.
     """
     rows = []
     for spec in TABLES:
-        df = read_history(spark, parquet_table_path(folder, spec.history_name))
-        required = [spec.key, TIMESTAMP_COLUMN]
-        if raise_on_missing:
-            require_columns(df, required, spec.history_name)
-        rows.append((spec.history_name, missing_columns(df, required)))
+        missing = absent_columns(spark, parquet_table_path(folder, spec.history_name), [spec.key, TIMESTAMP_COLUMN])
+        if missing and raise_on_missing:
+            raise RuntimeError(f"{spec.history_name} is missing required columns: {missing}")
+        rows.append((spec.history_name, missing))
     return spark.createDataFrame(rows, "table_name string, missing_columns array<string>")
 
 
@@ -208,7 +207,7 @@ def customer_history_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_stage(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` current orders by order_id."""
-    return preview(current(spark, folder, ORDERS), ORDERS.key, n)
+    return preview_latest(history(spark, folder, ORDERS), ORDERS.key, n, ORDERS.history_name)
 
 
 def generate_orders(spark: SparkSession, folder: str, n: int = 500, seed: int = 0, end=GENERATE_END) -> DataFrame:

@@ -55,7 +55,7 @@ def ingest_batch(
 ) -> DataFrame:
     """Extract each source table whole, stamp it with ``run`` and append it.
 
-    Source table ``spec.name`` goes to ``<history_root>/<spec.name>``.  A
+    Source table ``spec.source_table`` goes to ``<history_root>/<spec.name>``.  A
     retry is a new run and appends another batch; nothing written before
     changes.  A table is read in parallel key ranges when ``splits`` names
     them, or, with ``split_partitions``, over that many ranges of its
@@ -66,8 +66,8 @@ def ingest_batch(
     for spec in tables:
         split = (splits or {}).get(spec.name)
         if split is None and split_partitions:
-            split = key_ranges(spark, url, spec.name, spec.key, split_partitions, properties)
-        source = read_table(spark, url, spec.name, properties, split, fetchsize)
+            split = key_ranges(spark, url, spec.source_table, spec.key, split_partitions, properties)
+        source = read_table(spark, url, spec.source_table, properties, split, fetchsize)
         observation = Observation()
         batch = stamp(source, run).observe(observation, F.count(F.lit(1)).alias("rows"))
         append_history(batch, f"{history_root.rstrip('/')}/{spec.name}")

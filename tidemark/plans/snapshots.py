@@ -1,36 +1,30 @@
 """Per-batch snapshots of a history: each key as every batch stored it.
 
-A batch is a distinct (run_id, ingestion_timestamp) pair; batches are few
-(one per run), so they are numbered on the driver and joined back by
-broadcast.  The snapshots are hash-partitioned by the key, so windows per
-key that follow need no further shuffle.
+A batch is a distinct (run_id, ingestion_timestamp) pair; there is one per
+run.  Rows are reduced to one per key and batch before batches are numbered or
+anything is gathered by key, so repeated rows of a key stay spread out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.latest import latest_per_key, require_columns
+from tidemark.session import checkpoint_root
 from tidemark.tables import ORDERS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
-# Batches are few (one per run), far below this; beyond it the batch table is joined by shuffle.
-_BROADCAST_BATCHES = 100_000
-
 
 def batch_versions(history: DataFrame) -> DataFrame:
     """Distinct (run_id, ingestion_timestamp) batches numbered from 0 in ingestion order.
 
-    Batches are few (one per run), so they are collected once and the
-    numbered table is built on the driver.
+    Instants never leave Spark, so no time zone can merge or lose a batch.
+    The table has one row per run; it is stored once, as several steps read it.
     """
-    spark = history.sparkSession
-    rows = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).distinct().collect()
-    ordered = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0] is not None, r[0] or ""))
-    return spark.createDataFrame(
-        [(r[0], r[1], number) for number, r in enumerate(ordered)],
-        f"{RUN_COLUMN} string, {TIMESTAMP_COLUMN} timestamp, version int",
-    )
+    checkpoint_root(history.sparkSession)
+    order = Window.orderBy(F.col(TIMESTAMP_COLUMN).asc_nulls_first(), F.col(RUN_COLUMN).asc_nulls_first())
+    batches = history.select(RUN_COLUMN, TIMESTAMP_COLUMN).distinct()
+    return batches.withColumn("version", (F.row_number().over(order) - 1).cast("int")).checkpoint()
 
 
 def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> DataFrame:
@@ -39,19 +33,12 @@ def order_snapshots(history: DataFrame, versions: DataFrame | None = None) -> Da
 
 
 def snapshots(history: DataFrame, spec: TableSpec, versions: DataFrame | None = None) -> DataFrame:
-    """One row per key and batch: the row as that batch stored it, with the batch's version.
-
-    The result is hash-partitioned by the key, so windows per key that
-    follow need no further shuffle.
-    """
+    """One row per key and batch: the row as that batch stored it, with the batch's version."""
     require_columns(history, [spec.key, TIMESTAMP_COLUMN], spec.history_name)
     if versions is None:
         versions = batch_versions(history)
-    lookup = versions.select(
-        F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts"), F.col("version").alias("__version")
-    )
-    if versions.count() <= _BROADCAST_BATCHES:
-        lookup = F.broadcast(lookup)
+    # One row per run.
+    lookup = F.broadcast(versions.select(F.col(RUN_COLUMN).alias("__run"), F.col(TIMESTAMP_COLUMN).alias("__ts"), "version"))
     same_batch = F.col(RUN_COLUMN).eqNullSafe(F.col("__run")) & F.col(TIMESTAMP_COLUMN).eqNullSafe(F.col("__ts"))
-    stamped = history.join(lookup, same_batch).drop("__run", "__ts").withColumnRenamed("__version", "version")
-    return latest_per_key(stamped.repartition(spec.key), [spec.key, "version"], spec.history_name)
+    rows = latest_per_key(history, [spec.key, RUN_COLUMN, TIMESTAMP_COLUMN], spec.history_name)
+    return rows.join(lookup, same_batch).drop("__run", "__ts")

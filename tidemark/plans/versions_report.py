@@ -27,9 +27,6 @@ from tidemark.operators.reports import MONEY_MEAN, MONEY_SUM
 from tidemark.plans.backfill import publish_versions
 from tidemark.tables import ORDERS, PARTITION_COLUMNS, PRODUCTS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
-# Runs are few (one a day); beyond this the run table is joined by shuffle.
-_BROADCAST_RUNS = 100_000
-
 
 def run_versions(*histories: DataFrame) -> DataFrame:
     """Runs numbered from 0 by their first ingestion instant; the unstamped legacy batch first."""
@@ -47,7 +44,7 @@ def collected_run_versions(*histories: DataFrame) -> tuple[DataFrame, int]:
     spark = histories[0].sparkSession
     rows = run_versions(*histories).collect()
     versions = spark.createDataFrame([(r[RUN_COLUMN], r["version"]) for r in rows], f"{RUN_COLUMN} string, version int")
-    return (F.broadcast(versions) if len(rows) <= _BROADCAST_RUNS else versions), len(rows)
+    return F.broadcast(versions), len(rows)
 
 
 def _validity(history: DataFrame, spec: TableSpec, versions: DataFrame, last: int, columns: list[str]) -> DataFrame:
@@ -59,8 +56,9 @@ def _validity(history: DataFrame, spec: TableSpec, versions: DataFrame, last: in
     """
     require_columns(history, [spec.key, TIMESTAMP_COLUMN], spec.history_name)
     lookup = versions.select(F.col(RUN_COLUMN).alias("__run"), F.col("version"))
-    stamped = history.join(lookup, F.col(RUN_COLUMN).eqNullSafe(F.col("__run"))).drop("__run")
-    rows = latest_per_key(stamped.repartition(spec.key), [spec.key, "version"], spec.history_name)
+    # One row per key and run is left before anything is gathered by key.
+    per_run = latest_per_key(history, [spec.key, RUN_COLUMN], spec.history_name)
+    rows = per_run.join(lookup, F.col(RUN_COLUMN).eqNullSafe(F.col("__run"))).drop("__run")
     by_key = Window.partitionBy(spec.key).orderBy("version")
     # Struct comparison puts NULL below every value, field by field, as recency requires.
     recency = F.struct(*[F.col(c) for c in (TIMESTAMP_COLUMN, RUN_COLUMN, *PARTITION_COLUMNS)])

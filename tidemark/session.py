@@ -28,6 +28,7 @@ def build_session(app_name: str = "tidemark", master: str | None = None, conf: d
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.io.compression.codec": "zstd",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update(conf or {})
     for k, v in settings.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,3 +34,29 @@ def read_history(spark: SparkSession, path: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def absent_columns(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
+    """Names in ``required`` that no file of a history has, sorted.
+
+    Spark's driver reads file footers, newest file first, until every name is found.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    listing, files = root.getFileSystem(conf).listFiles(root, True), []
+    while listing.hasNext():
+        status = listing.next()
+        if status.getPath().getName().endswith(".parquet"):
+            files.append((status.getModificationTime(), status.getPath()))
+    missing = set(required)
+    for _, file in sorted(files, key=lambda f: -f[0]):
+        missing -= {part.split("=")[0] for part in file.toString().split("/") if "=" in part}
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file, conf))
+        try:
+            fields = reader.getFooter().getFileMetaData().getSchema()
+            missing = {name for name in missing if not fields.containsField(name)}
+        finally:
+            reader.close()
+        if not missing:
+            break
+    return sorted(missing)

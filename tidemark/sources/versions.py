@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -158,5 +160,17 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_versions(spark: SparkSession, root: str, numbers: Sequence[int]) -> DataFrame:
+    """Several unpartitioned versions of the table at ``root``, stacked, in one scan."""
+    if _delta(spark):
+        return reduce(DataFrame.unionByName, [read_version(spark, root, n) for n in numbers])
+    missing = sorted(set(numbers).difference(versions(spark, root)))
+    if missing or not numbers:
+        raise FileNotFoundError(f"versions {missing} of {root} are missing or incomplete")
+    paths = [version_path(root, n) for n in numbers]
+    schema = _read_schema(spark, paths[-1])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+
+
 def has_version(spark: SparkSession, root: str) -> bool:
     return bool(versions(spark, root))

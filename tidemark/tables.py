@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Columns that every history row carries after its source columns, in order.
 LINEAGE_COLUMNS = ("ingestion_date", "year", "month", "day", "ingestion_timestamp", "run_id")
@@ -19,6 +19,17 @@ class TableSpec:
     name: str
     key: str
     columns: tuple[str, ...]
+    #: Table in the source database, with its schema if it needs one (``dbo.orders``); by default ``name``.
+    database_table: str | None = None
+
+    @property
+    def source_table(self) -> str:
+        """Name to read the table by in the source database."""
+        return self.database_table or self.name
+
+    def in_schema(self, schema: str) -> TableSpec:
+        """The same table, read from ``schema`` of the source database."""
+        return replace(self, database_table=f"{schema}.{self.name}")
 
     @property
     def history_name(self) -> str:
