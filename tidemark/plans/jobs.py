@@ -15,12 +15,15 @@ of 2026-12-08 and its retry, and the daily run is the extraction of
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.lineage import Run
 from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.operators.audit import history_batch_counts as batch_counts_of
+from tidemark.operators.checks import differences, with_reasons
 from tidemark.operators.generate import generate_orders as generate_orders_from
 from tidemark.operators.latest import latest_as_of, latest_per_key
 from tidemark.operators.preview import preview_latest
@@ -35,10 +38,14 @@ from tidemark.plans.history_audits import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
 from tidemark.plans.layers import refresh_current as refresh_current_from
 from tidemark.plans.layers import to_history_layout
+from tidemark.plans.order_reports import customer_cohorts as cohorts_of
+from tidemark.plans.order_reports import order_facts as facts_of
+from tidemark.plans.order_reports import revenue_change_causes as change_causes
 from tidemark.plans.versions_report import revenue_by_category_history
 from tidemark.session import checkpoint_root, work_dir
 from tidemark.sources.history import absent_columns, read_history
 from tidemark.sources.storage import parquet_table_path
+from tidemark.sources.versions import publish
 from tidemark.tables import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TIMESTAMP_COLUMN, TableSpec
 
 # The instant between the first run of 2026-12-08 and its retry in the shop's history.
@@ -216,6 +223,44 @@ def generate_orders(spark: SparkSession, folder: str, n: int = 500, seed: int =
                                 n, seed, end)
 
 
+# Reports over time and checks ------------------------------------------------
+
+EXPLAINED = (AS_OF, dt.datetime(2026, 12, 14, 0, 5, tzinfo=dt.timezone.utc))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of customers by the month of their first order."""
+    return cohorts_of(current(spark, folder, ORDERS))
+
+
+def order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders with their product's and customer's attributes as of the order."""
+    orders = current(spark, folder, ORDERS).select(*ORDERS.columns)
+    return facts_of(orders, history(spark, folder, PRODUCTS), history(spark, folder, CUSTOMERS))
+
+
+def revenue_change_causes(spark: SparkSession, folder: str, between=EXPLAINED) -> DataFrame:
+    """Why each category's revenue changed between two instants."""
+    states = [latest_as_of(history(spark, folder, spec), spec.key, instant, spec.history_name) for instant in between for spec in (ORDERS, PRODUCTS)]
+    return change_causes(*states)
+
+
+def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish orders fit for reports and, separately, the others with their reasons; return status and reasons of all."""
+    root = work_dir(spark, "quarantine_orders")
+    checkpoint_root(spark)
+    checked = with_reasons(*[current(spark, folder, spec) for spec in (ORDERS, PRODUCTS, CUSTOMERS)]).checkpoint()
+    fit = F.size("reasons") == 0
+    publish(checked.where(fit).withColumn("status", F.col("clean_status")).drop("clean_status", "reasons"), f"{root}/silver/accepted_orders")
+    publish(checked.where(~fit).drop("clean_status"), f"{root}/silver/quarantined_orders")
+    return checked.select(ORDERS.key, F.col("clean_status").alias("status"), "reasons")
+
+
+def reconcile_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, products and orders that the lake lacks, holds outdated or still has after their deletion."""
+    return reduce(DataFrame.unionByName, [differences(table(spark, folder, spec.source_name), current(spark, folder, spec), spec) for spec in TABLES])
+
+
 # Publishing jobs ------------------------------------------------------------
 
 def refresh_current(spark: SparkSession, folder: str) -> DataFrame:
