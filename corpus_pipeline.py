@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.with_token_ids(docs.select("doc_id", "source", "lang", "text"), path)
-    return bpe.with_decoded(encoded, path).select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "text")
+    encoded = bpe.with_tokens_and_text(docs.select("doc_id", "source", "lang", "text"), path)
+    return encoded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "text")
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tidemark.llm.frames import add_columns
 
 #: Words and other short pieces of text whose ids a worker process remembers; the store starts anew when full.
-_CACHED = 800_000
+_CACHED = 300_000
 _WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: White space other than the space and the line feed.
 _RARE_SPACES = tuple(c for c in map(chr, range(1 << 16)) if c not in " \n" and regex.match(r"\s", c))
@@ -151,3 +151,12 @@ def with_token_ids(docs: DataFrame, path: str) -> DataFrame:
 def with_decoded(docs: DataFrame, path: str, name: str = "text") -> DataFrame:
     """``docs`` and the text that each row's ``token_ids`` stand for, in column ``name`` (null ids: empty)."""
     return with_encoded(docs, path, lambda bpe, batch: {name: [bpe.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]}, f"`{name}` string")
+
+
+def with_tokens_and_text(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``token_ids`` and, as ``text``, what they decode to, made in one pass."""
+    def coded(bpe: Bpe, batch: pa.RecordBatch) -> dict:
+        ids = [bpe.encode(t or "") for t in batch.column("text").to_pylist()]
+        return {"token_ids": ids, "text": [bpe.decode(i.tolist()) for i in ids]}
+
+    return with_encoded(docs, path, coded, "token_ids array<int>, text string")

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import checkpoint_root
 
+#: Texts are long: few rows at a time bound what a task holds in Python.
+_ROWS = 2_000
+
 
 def column(name: str) -> Column:
     """A column by its exact name, whatever characters it holds."""
@@ -19,14 +22,18 @@ def column(name: str) -> Column:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | dict | None], schema: str | StructType) -> DataFrame:
-    """Apply a function to each Arrow batch of ``df``; it returns columns by name, or None for no rows."""
+    """Apply a function to ``df`` in Arrow batches of at most ``_ROWS`` rows; it returns columns by name, or None for no rows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (made := function(batch)) is not None:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _ROWS):
+                if (made := function(whole.slice(at, _ROWS))) is None:
+                    continue
                 yield pa.RecordBatch.from_arrays([_typed(made[f.name], f.type) for f in arrow], schema=arrow)
+        # Worker processes live on after a task; what it took goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
