@@ -33,6 +33,7 @@ from tidemark.operators.reports import revenue_by_category as category_revenue
 from tidemark.operators.reports import top_customers as ranked_customers
 from tidemark.operators.stamp import stamp
 from tidemark.plans.backfill import publish_status_versions, read_status_versions
+from tidemark.plans.customer_versions import top_customers_history
 from tidemark.plans.history_audits import attribute_changes
 from tidemark.plans.history_audits import status_transitions as transitions_of
 from tidemark.plans.layers import publish_reports as publish_reports_from
@@ -157,6 +158,11 @@ def revenue_by_category_versions(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_by_category_history(history(spark, folder, ORDERS), history(spark, folder, PRODUCTS))
 
 
+def top_customers_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer ranking as it stood after each run, with each customer's previous rank."""
+    return top_customers_history(history(spark, folder, ORDERS), history(spark, folder, CUSTOMERS))
+
+
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Current orders whose product or customer has no current row.
 

@@ -36,6 +36,12 @@ def read_history(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def has_history(spark: SparkSession, path: str) -> bool:
+    """Whether a history has been started at ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def absent_columns(spark: SparkSession, path: str, required: Sequence[str]) -> list[str]:
     """Names in ``required`` that no file of a history has, sorted.
 
