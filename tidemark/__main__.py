@@ -18,7 +18,7 @@ from tidemark.plans.layers import ingest_batch, publish_reports, refresh_current
 from tidemark.plans.versions_report import publish_category_versions
 from tidemark.session import build_session, input_bytes, shuffle_partitions_for
 from tidemark.sources.history import read_history
-from tidemark.streaming.current import stream_current
+from tidemark.streaming.current import fold_changes, stream_current
 from tidemark.tables import TABLES
 
 
@@ -84,6 +84,7 @@ def main(argv: list[str] | None = None) -> None:
                                f"{root}/_checkpoints/stream_{spec.name}", available_now=args.once,
                                processing_time=args.trigger)
         query.awaitTermination()
+        fold_changes(spark, f"{root}/silver/{spec.name}", spec)
         return
     else:
         out = daily_run(spark, args.jdbc_url, root, run, props, split_partitions=args.split_partitions,

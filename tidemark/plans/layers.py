@@ -14,6 +14,7 @@ counts as a small DataFrame.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tidemark.operators.reports import orders_summary_by_status, revenue_by_cate
 from tidemark.operators.stamp import stamp
 from tidemark.sources.history import append_history, read_history
 from tidemark.sources.jdbc import KeyRanges, key_ranges, read_table
-from tidemark.sources.versions import publish, read_version
+from tidemark.sources.versions import has_version, publish, read_changes, read_version
 from tidemark.tables import CUSTOMERS, ORDERS, PARTITION_COLUMNS, PRODUCTS, TABLES, TableSpec
 
 INGEST_SCHEMA = (
@@ -101,9 +102,21 @@ def refresh_current(
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
+def read_stored(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """The newest stored version of the current table at ``root``, with the changes streamed since."""
+    changes = read_changes(spark, root)
+    stored = [read_version(spark, root)] if has_version(spark, root) or not changes else []
+    parts = [to_history_layout(part, spec) for part in stored + changes]
+    if not changes:
+        return parts[0]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return latest_per_key(rows, spec.key, spec.history_name)
+
+
 def read_current(spark: SparkSession, current_root: str, spec: TableSpec, version: int | None = None) -> DataFrame:
-    """The newest complete version (or ``version``) of one current table."""
-    return to_history_layout(read_version(spark, f"{current_root.rstrip('/')}/{spec.name}", version), spec)
+    """One current table as it is now, or as its ``version`` was published."""
+    root = f"{current_root.rstrip('/')}/{spec.name}"
+    return read_stored(spark, root, spec) if version is None else to_history_layout(read_version(spark, root, version), spec)
 
 
 def build_reports(orders: DataFrame, products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:

@@ -172,5 +172,26 @@ def read_versions(spark: SparkSession, root: str, numbers: Sequence[int]) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
 
 
+def _changes_on(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/_changes/{version}"
+
+
+def changes_root(spark: SparkSession, root: str) -> str:
+    """Where rows that change the newest version of the table at ``root`` are published, as versions of their own."""
+    return _changes_on(root, max(versions(spark, root), default=-1))
+
+
+def pending_changes(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the changes stored since the newest version."""
+    return versions(spark, changes_root(spark, root))
+
+
+def read_changes(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Changes to the last two versions: one stored while the newest was being made may not be part of it."""
+    newest = max(versions(spark, root), default=-1)
+    folders = [_changes_on(root, v) for v in (newest, newest - 1) if v >= -1]
+    return [read_versions(spark, folder, numbers) for folder in folders if (numbers := versions(spark, folder))]
+
+
 def has_version(spark: SparkSession, root: str) -> bool:
     return bool(versions(spark, root))

@@ -1,5 +1,5 @@
 """Structured Streaming jobs."""
 
-from tidemark.streaming.current import merge_micro_batch, stream_current
+from tidemark.streaming.current import fold_changes, merge_micro_batch, stream_current
 
-__all__ = ["merge_micro_batch", "stream_current"]
+__all__ = ["fold_changes", "merge_micro_batch", "stream_current"]
