@@ -139,6 +139,15 @@ def test_fingerprints_add_up(spark, texts):
     assert both["sum"] == lanes[1] and both["rest"] == lanes[4]
 
 
+def test_half_kept_texts_stand_apart_from_unrelated_ones(spark):
+    texts = [_words(7000 + i, 60) for i in range(300)]
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)] + [(1000 + i, " ".join(w[:30] + _words(9000 + i, 30))) for i, w in enumerate(texts)]
+    lanes = {r.doc_id: r.lanes for r in fingerprints.with_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    pairs = spark.createDataFrame([(lanes[i], lanes[1000 + i], lanes[(i + 1) % 300]) for i in range(300)], "own array<long>, edited array<long>, other array<long>")
+    near = pairs.select(fingerprints.likeness(F.col("own"), F.col("edited")).alias("edited"), fingerprints.likeness(F.col("own"), F.col("other")).alias("other")).collect()
+    assert sum(r.edited < 0.3 for r in near) <= 6 and sum(r.other >= 0.3 for r in near) <= 1
+
+
 def test_mixing_moves_shares_to_targets(spark):
     rows = [(i, "w " * 20, "big" if i % 10 else "small", "en" if i % 3 else None) for i in range(6000)] + [(9001, None, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

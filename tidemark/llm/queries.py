@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def followed(docs: DataFrame, rows_per_range: int = 2_000) -> DataFrame:
-    """``doc_id``, ``text``, ``next_id`` and ``next_text``: each document with the next by ascending doc_id, the last with the first.
+    """``range``, ``doc_id``, ``text``, ``next_id`` and ``next_text``: each document with the next by ascending doc_id, the last with the first.
 
     Documents are sorted within ranges of ids; only the first document of each
     range is passed on to the range before it, so no task sees all of them.
@@ -62,7 +62,7 @@ def followed(docs: DataFrame, rows_per_range: int = 2_000) -> DataFrame:
     after = successors.join(heads.withColumnRenamed("range", "after"), "after").select("range", "head")
     following = F.lead(F.struct("doc_id", "text")).over(Window.partitionBy("range").orderBy("doc_id"))
     return ranged.withColumn("next", following).join(after, "range").select(
-        "doc_id", "text", F.coalesce("next", "head").alias("next")).select("doc_id", "text", F.col("next.doc_id").alias("next_id"), F.col("next.text").alias("next_text"))
+        "range", "doc_id", "text", F.coalesce("next", "head").alias("next")).select("range", "doc_id", "text", F.col("next.doc_id").alias("next_id"), F.col("next.text").alias("next_text"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,17 +70,17 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     pairs = followed(_table(spark, folder, "documents"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    versions = pairs.select("doc_id", "next_id", "text", edited.alias("edited")).select("doc_id", "next_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), F.col("text")), F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("v"))
-    keyed = versions.select(
-        F.struct("doc_id", "next_id", "v.edited", F.length("v.text").cast("long").alias("n_chars"), F.when(F.col("v.edited"), F.sha2("v.text", 256)).alias("sha256")).alias("doc"), "v.text")
-    lanes = settled(fingerprints.with_fingerprints(keyed, "text", "doc").select("doc.*", "lanes"))
-    own = lanes.where("NOT edited").select("doc_id", "next_id", "n_chars", "lanes")
-    changed = lanes.where("edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("lanes").alias("edited_lanes"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("lanes").alias("next_lanes"))
-    return own.join(changed, "doc_id").join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("lanes")).alias("fingerprint"), fingerprints.as_text(F.col("edited_lanes")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("lanes"), F.col("edited_lanes")).alias("near_edited"), fingerprints.likeness(F.col("lanes"), F.col("next_lanes")).alias("near_next"))
+    # The row number keeps repeated rows apart.
+    rows = pairs.withColumn("edited", edited).select("range", F.struct(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).alias("doc"),
+        F.array("text", "edited", "next_text").alias("versions"))
+    versions = rows.select("range", "doc", F.posexplode("versions").alias("version", "text")).select("range", F.struct("doc", "version").alias("key"), "text")
+    # All texts of a document are in the task of its range, so only the texts are shuffled, and once.
+    lanes = fingerprints.with_fingerprints(versions, "text", "key", within=("range",)).select("range", "key.doc", "key.version", "lanes")
+    own, changed, following = (F.max(F.when(F.col("version") == i, F.col("lanes"))).alias(name) for i, name in enumerate(("own", "changed", "following")))
+    return lanes.groupBy("range", "doc").agg(own, changed, following).select(
+        "doc.doc_id", "doc.n_chars", "doc.edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"), fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
