@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, classify, extract, fingerprints, mixing, repeats, search, simhash, warc
 from tidemark.llm.components import components
+from tidemark.llm.queries import followed
 from tidemark.llm.subword import Features, score, train
 
 DOCS = "doc_id long, text string, score string, `n_words` string"
@@ -148,6 +150,15 @@ def test_half_kept_texts_stand_apart_from_unrelated_ones(spark):
     assert sum(r.edited < 0.3 for r in near) <= 6 and sum(r.other >= 0.3 for r in near) <= 1
 
 
+def test_next_documents_come_from_even_ranges(spark):
+    ids = [*range(0, 3000, 3), 1 << 60, -5]
+    rows = followed(spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string"), rows_per_range=100).collect()
+    order = sorted(ids)
+    assert {r.doc_id: (r.next_id, r.next_text) for r in rows} == {i: (j, f"t{j}") for i, j in zip(order, order[1:] + order[:1])}
+    sizes = Counter(r.range for r in rows)
+    assert len(sizes) == 10 and max(sizes.values()) < 150
+
+
 def test_mixing_moves_shares_to_targets(spark):
     rows = [(i, "w " * 20, "big" if i % 10 else "small", "en" if i % 3 else None) for i in range(6000)] + [(9001, None, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

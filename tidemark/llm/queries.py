@@ -6,7 +6,7 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, classify, extract, fingerprints, mixing, repeats, search, simhash, warc
@@ -45,16 +45,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(docs, classify.toxicity_model(docs, _table(spark, folder, "labels")), 0.3)
 
 
+def _ranges(ids: DataFrame, rows_per_range: int, most: int = 10_000) -> Column:
+    """Number of each ``doc_id``'s range; ranges ascend and hold about equally many rows, however the ids are spread."""
+    count = min(most, ids.count() // rows_per_range)
+    if count < 2:
+        return F.lit(0)
+    listed = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    shares = listed([i / count for i in range(1, count)], "double")
+    starts = sorted(set(ids.agg(F.percentile_approx("doc_id", shares, 20 * count)).first()[0]))
+    known = listed(starts, "bigint")
+    # Binary search for the number of starts up to the id.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+
+
 def followed(docs: DataFrame, rows_per_range: int = 2_000) -> DataFrame:
     """``range``, ``doc_id``, ``text``, ``next_id`` and ``next_text``: each document with the next by ascending doc_id, the last with the first.
 
-    Documents are sorted within ranges of ids; only the first document of each
-    range is passed on to the range before it, so no task sees all of them.
+    Documents are sorted within ranges of ids that hold about equally many;
+    only the first document of each range is passed on to the range before it,
+    so no task sees all of them.
     """
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    count, low, high = rows.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0)) // max(1, count // rows_per_range) + 1)
-    ranged = rows.withColumn("range", F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)))
+    ranged = rows.withColumn("range", _ranges(rows.select("doc_id"), rows_per_range))
     heads = ranged.groupBy("range").agg(F.min(F.struct("doc_id", "text")).alias("head"))
     order = Window.orderBy("range")
     # One row of two numbers per range.
