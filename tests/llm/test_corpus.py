@@ -133,6 +133,16 @@ def test_templates_go_and_articles_stay(spark):
     assert got == {i: f"Text {i} & more line" for i in range(9)} | {20: "", 21: "", 22: "T one two thére", 23: "deep", 24: "cut off"}
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='site-content has-sidebar'><article>Text</article><div class='sidebar'>bar</div></div>",
+    "<div id='page' class='right-sidebar'><article>Text</article><div id='comments'><article>a longer comment</article></div></div>",
+    "<div class='right-sidebar'><p>Text</p></div><div class='sidebar'>bar</div>",
+    "<div class='search'><main><div class='banner'><article>Text</article></div></main></div>",
+])
+def test_layout_wrappers_keep_their_article(html):
+    assert extract.text_of(extract.Page(html), set()) == "Text"
+
+
 def test_fingerprints_add_up(spark, texts):
     frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     lanes = {r.doc_id: r.lanes for r in fingerprints.with_fingerprints(frame([(1, "a b\nc d e"), (2, "c d e\na b"), (3, "a b"), (4, "c d e"), (5, None), (6, "")])).collect()}

@@ -26,6 +26,10 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|comments?|respond|disqus|replies|sidebar|"
                     r"menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|newsletter|subscribe|signup|login|share|sharing|social|related|"
                     r"recommended|popup|modal|widget|skip-link|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Class names that tell how a page is laid out, such as has-sidebar or comments-open; they mark nothing.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled))(?!\S)", re.I)
+#: Marked elements that never wrap the page's own article, though they may hold articles or much text.
+BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|comments?|respond|disqus|replies|related|recommended)(?:$|[\s_-])", re.I)
 #: A start tag ends an open element of the second group, up to the nearest element that can hold both.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _RAW = {tag: re.compile(rf"</{tag}\b", re.I) for tag in ("script", "style", "title", "textarea", "noscript", "iframe")}
@@ -38,10 +42,11 @@ _HOLDERS = frozenset("ul ol dl table article section main div body".split())
 class Element:
     """One element: its text pieces and children in page order."""
 
-    __slots__ = ("tag", "noise", "parts")
+    __slots__ = ("tag", "noise", "wrapper", "parts")
 
-    def __init__(self, tag: str, noise: bool = False):
-        self.tag, self.noise, self.parts = tag, noise, []
+    def __init__(self, tag: str, noise: bool = False, wrapper: bool = False):
+        # A possible wrapper is noise by its class, id or role alone, unless the article turns out to be in it.
+        self.tag, self.noise, self.wrapper, self.parts = tag, noise, wrapper, []
 
 
 class Page:
@@ -50,6 +55,7 @@ class Page:
     def __init__(self, html: str):
         self.root = Element("html")
         self.open = [self.root]
+        self.wrappers = False
         depth, at = 1, 0
         while found := _MARKUP.search(html, at):
             if found.start() > at:
@@ -68,6 +74,8 @@ class Page:
         self._text(html[at:])
         # The functions below follow the tree by recursion, however deep it is.
         sys.setrecursionlimit(max(sys.getrecursionlimit(), 2 * depth + 1000))
+        if self.wrappers:
+            self._keep_wrappers()
 
     def _text(self, text: str) -> None:
         if text:
@@ -80,16 +88,40 @@ class Page:
             self._end("p", stop=_HOLDERS)
         for closed in _CLOSES.get(tag, ()):
             self._end(closed, stop=_HOLDERS)
-        noise = tag in NOISE
+        noise, wrapper = tag in NOISE, False
         if not noise and rest and "=" in rest or "hidden" in rest:
             marks = {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(rest)}
-            noise = "hidden" in marks or marks.get("aria-hidden") == "true" or tag not in ("article", "main") and any(
-                MARKED.search(marks[name]) for name in ("class", "id", "role") if name in marks)
-        element = Element(tag, noise)
+            noise = "hidden" in marks or marks.get("aria-hidden") == "true"
+            if not noise and tag not in ("article", "main"):
+                names = [LAYOUT.sub(" ", marks[name]) for name in ("class", "id", "role") if name in marks]
+                noise = any(map(MARKED.search, names))
+                wrapper = noise and not any(map(BESIDE.search, names))
+                self.wrappers |= wrapper
+        element = Element(tag, noise, wrapper)
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
 
+    def _keep_wrappers(self) -> None:
+        """Unmark elements around the longest article or main element, and those with most of the page's text."""
+        longest, sizes = {}, []
+
+        def measure(element: Element, around: tuple[Element, ...]) -> int:
+            if element.noise and not element.wrapper:
+                return 0
+            if element.wrapper:
+                around += (element,)
+            size = sum(len("".join(part.split())) if isinstance(part, str) else measure(part, around) for part in element.parts)
+            if element.tag in ("article", "main") and size > longest.get(element.tag, (0,))[0]:
+                longest[element.tag] = size, around
+            if element.wrapper:
+                sizes.append((size, element))
+            return size
+
+        total = measure(self.root, ())
+        for element in [e for _, around in longest.values() for e in around] + [e for size, e in sizes if 2 * size > total]:
+            element.noise = False
+
     def _end(self, tag: str, stop: frozenset) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
