@@ -143,6 +143,12 @@ def test_layout_wrappers_keep_their_article(html):
     assert extract.text_of(extract.Page(html), set()) == "Text"
 
 
+def test_templates_of_a_section_go_on_large_hosts(spark):
+    rows = [(i, "http://h.example/a", f"<p>Text {i}</p>" + "<div>Section bar</div>" * (i < 6)) for i in range(100)]
+    got = {r.page_id: r.text for r in extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i}" for i in range(100)}
+
+
 def test_fingerprints_add_up(spark, texts):
     frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
     lanes = {r.doc_id: r.lanes for r in fingerprints.with_fingerprints(frame([(1, "a b\nc d e"), (2, "c d e\na b"), (3, "a b"), (4, "c d e"), (5, None), (6, "")])).collect()}

@@ -186,12 +186,12 @@ def _outermost(element: Element, tags: tuple[str, ...]) -> list[Element]:
     return [found for part in element.parts if isinstance(part, Element) for found in _outermost(part, tags)]
 
 
-def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1, host_parts: int = 64) -> DataFrame:
+def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``) with ``text``, the article of each page, in place of ``html``.
 
     An element subtree is part of a host's template if its tags and text recur
-    on at least ``min_pages`` different pages and ``min_share`` of all pages of
-    that host; it is deleted from every page of the host.  Copies of a whole page count
+    on at least ``min_pages`` different pages of that host, however many it
+    has; it is deleted from every page of the host.  Copies of a whole page count
     as one page, and prose inside an article element is never a template.
     Elements that can't hold the article (navigation, forms, scripts, comments,
     adverts and others) go on every page.  White space within a block becomes
@@ -199,30 +199,25 @@ def main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1, host
     empty text; a null url is a host of its own.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    known = pages.withColumn("html", F.coalesce("html", F.lit(""))).withColumn("_host", host)
+    # A page's key covers its host, so copies on one host share their templates and others don't.
+    known = pages.withColumn("html", F.coalesce("html", F.lit(""))).withColumn("_host", F.xxhash64(host)).withColumn("_page", F.xxhash64("_host", "html"))
 
     def hashed(batch: pa.RecordBatch) -> dict:
-        hosts, found, digests = [], [], []
-        for name, html in zip(batch.column("_host").to_pylist(), batch.column("html").to_pylist()):
-            values = {value for _, value in subtrees(Page(html))} | {0}
-            hosts += [name] * len(values)
+        found, pages = [], []
+        for page, html in zip(batch.column("_page").to_pylist(), batch.column("html").to_pylist()):
+            values = {value for _, value in subtrees(Page(html))}
             found += values
-            digests += [xxhash.xxh3_64_intdigest(html) - (1 << 63)] * len(values)
-        return {"_host": hosts, "subtree": found, "page": digests}
+            pages += [page] * len(values)
+        hosts = dict(zip(batch.column("_page").to_pylist(), batch.column("_host").to_pylist()))
+        return {"host": [hosts[page] for page in pages], "subtree": found, "page": pages}
 
-    # Row 0 of each page counts the host's pages.
-    seen = map_batches(known.select("_host", "html"), hashed, "_host string, subtree long, page long").distinct()
-    counts = seen.groupBy("_host", "subtree").agg(F.count("*").alias("pages"))
-    totals = counts.where("subtree = 0").select("_host", F.col("pages").alias("total"))
-    recurring = counts.where((F.col("subtree") != 0) & (F.col("pages") >= min_pages)).join(totals, "_host").where(F.col("pages") >= min_share * F.col("total"))
-    # At most 1 / min_share times the subtrees of a page recur that often, so a host's list is short.
-    templates = recurring.groupBy("_host").agg(F.collect_list("subtree").alias("_template"))
+    seen = map_batches(known.select("_host", "_page", "html"), hashed, "host long, subtree long, page long").distinct()
+    recurring = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages).drop("pages")
+    # Each page gets only those of its own subtrees that recur, so no list grows with the host.
+    templates = seen.join(recurring, ["host", "subtree"]).groupBy(F.col("page").alias("_page")).agg(F.collect_list("subtree").alias("_template"))
 
     def extracted(batch: pa.RecordBatch) -> dict:
         return {"text": [text_of(Page(html), set(template or ())) for html, template in zip(batch.column("html").to_pylist(), batch.column("_template").to_pylist())]}
 
-    # A host may own a large part of all pages: its short list goes to every part of them.
-    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(host_parts))
-    dealt = templates.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(host_parts - 1).cast("long"))))
-    joined = known.withColumn("_part", part.cast("long")).join(dealt, ["_host", "_part"], "left").drop("_host", "_part")
+    joined = known.join(templates, "_page", "left").drop("_host", "_page")
     return add_columns(joined, extracted, "text string").drop("html", "_template")
