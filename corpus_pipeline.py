@@ -37,7 +37,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet tempered shares of all tokens."""
+    """Sample documents so that sources, languages and topics meet tempered shares of all tokens; those of small labels may be repeated."""
     return mixing.mixed(docs.select(*COLUMNS)).select(*COLUMNS)
 
 

@@ -185,6 +185,18 @@ def test_mixing_moves_shares_to_targets(spark):
     assert mixing.mixed(frame.limit(0)).count() == 0
 
 
+def test_default_mix_meets_all_shares(spark):
+    # The address is made up for the test.
+    rows = [(i, "w " * 19 + ("me@site.example" if i % 40 == 0 else "w"), "abc"[(i % 7 == 0) + (i % 63 == 0)], "en" if i % 11 else "de") for i in range(20_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = mixing.mixed(frame).select("source", "lang", "topic").collect()
+    assert abs(len(kept) / 14_000 - 1) < 0.03
+    for at, labels in enumerate(([r[2] for r in rows], [r[3] for r in rows], ["prose" if r[0] % 40 else "contact" for r in rows])):
+        target = {name: n**0.7 for name, n in Counter(labels).items()}
+        got = Counter(r[at] for r in kept)
+        assert all(abs(got[name] / len(kept) - share / sum(target.values())) < 0.01 for name, share in target.items())
+
+
 def test_classifier_knows_held_out_texts_and_misspellings():
     # Made-up insults stand for abuse.
     rng = random.Random(5)

@@ -31,8 +31,8 @@ def calibrated(cells: DataFrame, by: tuple[str, ...], temper: float, keep: float
 
     Iterative proportional fitting: each round scales the weights along every
     label column in turn so that they add up to that column's target shares of
-    ``keep`` times all tokens.  A cell can't give more tokens than it has; what it lacks
-    goes to other cells of the same label in the next rounds.  Target shares come
+    ``keep`` times all tokens.  A cell may have to give more tokens than it has, by repeating
+    its documents; otherwise small labels would miss their shares.  Target shares come
     from ``targets[column]`` (columns ``column`` and ``share``; labels without
     one get 0) or else are the present shares to the power ``temper``, which
     lifts small labels.
@@ -55,7 +55,7 @@ def calibrated(cells: DataFrame, by: tuple[str, ...], temper: float, keep: float
         for name in by:
             total = F.sum("weight").over(Window.partitionBy(name))
             scaled = F.when(total > 0, F.col("weight") * F.col("budget") * F.col(f"to_{name}") / total).otherwise(0.0)
-            fitted = fitted.withColumn("weight", F.least(F.col("tokens").cast("double"), scaled))
+            fitted = fitted.withColumn("weight", scaled)
     return fitted.select(*by, "tokens", "weight")
 
 
@@ -63,10 +63,11 @@ def mixed(docs: DataFrame, temper: float = 0.7, keep: float = 0.7, rounds: int =
           targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """A sample of ``docs`` whose tokens meet target shares per ``source``, ``lang`` and topic.
 
-    Each document is kept with its cell's calibrated probability, decided by a
-    hash of its ``doc_id``, so runs agree and copies of a row stay together.
-    Adds ``topic``, ``n_tokens`` (words), ``probability`` and ``weight``
-    (1 / probability), replacing columns of these names.  Null labels are a
+    Each document is taken at its cell's calibrated rate, decided by a
+    hash of its ``doc_id`` (of its text if that is null), so runs agree and copies of a row stay together.
+    At a rate above 1 it is repeated: a rate of 2.3 gives two rows or, for three in ten documents, three.
+    Adds ``topic``, ``n_tokens`` (words), ``probability`` (of being taken at all) and ``weight``
+    (1 / rate), replacing columns of these names.  Null labels are a
     label of their own; a text without words counts one token.  See ``calibrated``
     for the targets, ``temper`` and ``keep``.
     """
@@ -76,10 +77,13 @@ def mixed(docs: DataFrame, temper: float = 0.7, keep: float = 0.7, rounds: int =
         "n_tokens", F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"\S+"))).cast("long"))
     cells = labelled.groupBy(*by).agg(F.sum("n_tokens").alias("tokens"))
     rates = calibrated(cells, by, temper, keep, rounds, targets).select(
-        *[F.col(name).alias(f"_{name}") for name in by], F.least(F.lit(1.0), F.col("weight") / F.col("tokens")).alias("probability"))
+        *[F.col(name).alias(f"_{name}") for name in by], (F.col("weight") / F.col("tokens")).alias("_rate"))
     match = F.lit(True)
     for name in by:
         match &= F.col(name).eqNullSafe(F.col(f"_{name}"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 53)) / float(1 << 53)
-    return labelled.join(settled(rates), match).where(draw < F.col("probability")).drop(*[f"_{name}" for name in by]).withColumn(
-        "weight", 1 / F.col("probability"))
+    chosen = F.xxhash64(F.lit(seed), F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")))
+    draw = F.pmod(chosen, F.lit(1 << 53)) / float(1 << 53)
+    copies = (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int")
+    taken = labelled.join(settled(rates), match).withColumn("_copies", copies).where("_copies > 0")
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).withColumn(
+        "probability", F.least(F.lit(1.0), F.col("_rate"))).withColumn("weight", 1 / F.col("_rate")).drop("_rate", "_copies", "_copy", *[f"_{name}" for name in by])
