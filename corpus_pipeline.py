@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, classify, mixing, repeats, simhash
@@ -25,9 +25,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.select(*COLUMNS).join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: the smallest doc_id and, if that is repeated, the first text in order.
+
+    Rows with a null doc_id take part under a number made from their text, above
+    the usual ids: they stay if no other row is like them, and keep their null.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.select(*COLUMNS).withColumn("named", F.col("doc_id").isNotNull()).withColumn("doc_id", F.coalesce("doc_id", unnamed))
+    groups = simhash.near_duplicates(keyed, shingle_words=3, max_bits=3)
+    first = keyed.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").withColumn(
+        "place", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("named"), "text", "source", "lang", "n_chars")))
+    return first.where("place = 1").withColumn("doc_id", F.when(F.col("named"), F.col("doc_id"))).select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

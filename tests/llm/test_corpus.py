@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import bpe, classify, extract, fingerprints, mixing, repeats, search, simhash, warc
 from tidemark.llm.components import components
 from tidemark.llm.queries import followed
@@ -64,6 +65,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (prints[i], root[i]) for i in prints} and got[21][1] == 20
 
 
+def test_one_row_of_each_near_duplicate_stays(spark):
+    a, b, c, d = (" ".join(_words(300 + i, 80)) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (None, d)]
+    frame = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_first_copies(spark, frame, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (3, b), (0, c), (0, d)])
+
+
 def test_linked_keeps_every_connection(spark):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(40)]
