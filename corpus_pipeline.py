@@ -19,9 +19,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.5; it learns from the folder's labels."""
+    """Drop documents that the quality classifier scores below ``classify.GOOD_FROM``; it learns from the folder's labels."""
     model = classify.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return classify.with_scores(docs.select(*COLUMNS), model, "quality").where("quality >= 0.5").select(*COLUMNS)
+    return classify.with_scores(docs.select(*COLUMNS), model, "quality").where(F.col("quality") >= classify.GOOD_FROM).select(*COLUMNS)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidemark.llm import bpe, classify, extract, fingerprints, mixing, repeats, search, simhash, warc
 from tidemark.llm.components import components
-from tidemark.llm.queries import followed
+from tidemark.llm.queries import followed, quality_scores
 from tidemark.llm.subword import Features, score, train
 
 DOCS = "doc_id long, text string, score string, `n_words` string"
@@ -73,6 +73,12 @@ def test_one_row_of_each_near_duplicate_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (3, b), (0, c), (0, d)])
 
 
+def test_kept_documents_are_those_predicted_good(spark, small):
+    good = {r.doc_id for r in quality_scores(spark, small).where("predicted = 1").collect()}
+    kept = corpus_pipeline.keep_quality(spark, spark.read.parquet(f"{small}/documents.parquet"), small)
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == good
+
+
 def test_linked_keeps_every_connection(spark):
     rng = random.Random(4)
     seeds = [rng.getrandbits(64) for _ in range(40)]

@@ -10,6 +10,8 @@ from tidemark.llm.subword import Features, Model, score, train
 
 #: Upper and lower case and word repetition tell junk from prose.
 QUALITY = Features(lower=False, repeats=True)
+#: Documents are good from this quality score on.
+GOOD_FROM = 0.7
 #: Abuse is spelled in any case; a stuttered word counts once.
 TOXICITY = Features(collapse=True)
 

@@ -34,9 +34,9 @@ def _scored(docs: DataFrame, model, threshold: float) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document; 1 is predicted from 0.7 on."""
+    """Quality score of every document; 1 is predicted from ``classify.GOOD_FROM`` on."""
     docs = _table(spark, folder, "documents")
-    return _scored(docs, classify.quality_model(docs, _table(spark, folder, "labels")), 0.7)
+    return _scored(docs, classify.quality_model(docs, _table(spark, folder, "labels")), classify.GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
