@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, classify, extract, fingerprints, mixing, repeats, search, simhash, warc
+from tidemark.llm import bpe, classify, divergence, extract, fingerprints, interactions, language, mixing, repeats, search, simhash, warc
 from tidemark.llm.frames import map_batches, settled
 from tidemark.session import work_dir
 
@@ -152,3 +152,23 @@ def kept_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 vectors with the highest inner product with every fiftieth vector."""
     return search.top_k(search.scaled(_table(spark, folder, "embeddings")), F.col("vec_id") % 50 == 0, k=5)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside a fixed fifth."""
+    docs, held_out = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.with_language(docs.select("doc_id", "text"), language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the 50 terms that most set each source apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), min_docs=30, top=50)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in each of their 120 orders, good and toxic documents counted apart."""
+    documents = interactions.measured(_table(spark, folder, "documents"))
+    judged = _table(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = documents.join(judged, "doc_id", "left").select("row", F.coalesce("lang", F.lit("")).alias("part"), "good", "toxic")
+    return interactions.filter_interactions(rows, interactions.text_filters(documents), losses=["good", "toxic"])
