@@ -52,7 +52,7 @@ def test_skyband_keeps_terms_with_fewer_than_k_dominators():
 def test_blocks_of_terms_give_the_same_distances(spark, small, monkeypatch):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     whole = {tuple(r) for r in divergence.source_divergence(docs).collect()}
-    monkeypatch.setattr(divergence, "_CELLS", 500)
+    monkeypatch.setattr(divergence, "_BLOCK_TERMS", 20)
     assert {tuple(r) for r in divergence.source_divergence(docs).collect()} == whole
 
 

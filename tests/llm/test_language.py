@@ -25,19 +25,23 @@ def test_held_out_documents_are_recognised(spark, small):
 def test_known_words_decide_before_their_parts(spark):
     model = _model(spark)
     assert model.languages == ("en", "fr")
-    assert "the" in model.words and "chaton" not in model.words  # its language is unknown
+    assert b"the" in model.words and b"chaton" not in model.words  # its language is unknown
     # The word itself is French, though most of its letters are in English words too.
-    assert language.predict(model, ["et"], {})[0] == ["fr"]
+    assert language.predict(model, "et")[0] == "fr"
 
 
 def test_unknown_words_use_the_longest_known_ngrams(spark):
     model = _model(spark)
-    scores = language._backoff(model, "chatons")
-    longest = [model.grams[0][g] for g in (" chat",)]
-    assert np.allclose(scores, model.scores[longest].mean(axis=0))
+    longest = [model.grams[g] for g in (" cha", "chat")]
+    assert language.known_parts(model, "chatons") == longest
+    assert np.allclose(language.evidence(model, [b"chatons"] * 2), 2 * model.scores[longest].mean(axis=0))
     # No n-gram of two letters or more is known: single letters decide.
-    assert np.allclose(language._backoff(model, "qtq"), model.scores[model.grams[4]["t"]])
-    assert not language._backoff(model, "жщ").any()
+    assert language.known_parts(model, "qtq") == [model.grams["t"]]
+    assert language.known_parts(model, "жщ") == []
+
+
+def test_words_are_letters_with_their_marks():
+    assert language.words_of("L’Été, e\u0301t²é… 12x «où»") == [w.encode() for w in ("l", "été", "e\u0301t", "é", "x", "où")]
 
 
 def test_odd_texts_have_a_result(spark):
@@ -51,5 +55,5 @@ def test_odd_texts_have_a_result(spark):
 
 def test_model_size_is_bounded(spark):
     model = _model(spark, max_words=2, max_grams=3)
-    assert len(model.words) == 2 and all(len(table) <= 3 for table in model.grams)
-    assert set(model.words) == {"the", "le"}
+    assert set(model.words) == {b"the", b"le"}
+    assert len(model.grams) == 3 * len(language.LENGTHS)

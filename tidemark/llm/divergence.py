@@ -12,20 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import settled
-from tidemark.llm.terms import term_counts
+from tidemark.llm.terms import letter_terms, term_counts
 
-#: Letters stay, A-Z in lower case, as do all bytes of characters beyond ASCII; the rest separates terms.
-_LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b > 127 else 32 for b in range(256))
-#: Cells of the largest table of terms by sources that one task builds.
-_CELLS = 4_000_000
+#: Terms on which one task compares all sources of a language.
+_BLOCK_TERMS = 1_000
 _PIECE = 512
 
 
-def letter_terms(text: bytes) -> list[bytes]:
-    """Runs of letters and non-ASCII characters of a UTF-8 text, A-Z in lower case."""
-    return text.translate(_LETTERS).split()
-
-
 def skyband(counts: np.ndarray, totals: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
     """Indices of the terms that fewer than ``k`` others dominate.
 
@@ -127,8 +120,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     sizes = kept.groupBy("lang", "source").agg(F.sum("count").alias("size"))
     languages = kept.groupBy("lang", "term").agg(F.max("total").alias("total")).groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("total").alias("lang_size"))
     listed = named.select("lang", "source").distinct()
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("n_terms") * F.col("n_sources") / _CELLS)).cast("int")
-    groups = settled(listed.join(listed.groupBy("lang").agg(F.count("*").alias("n_sources")), "lang").join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("n_terms") / _BLOCK_TERMS)).cast("int")
+    groups = settled(listed.join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
                      .fillna(0, ["size", "n_terms", "lang_size"]).withColumn("blocks", blocks))
     shared = kept.join(groups, ["lang", "source"]).withColumn("share", _share("count", "size"))
 
