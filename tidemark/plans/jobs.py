@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.lineage import Run
 from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.operators.audit import history_batch_counts as batch_counts_of
+from tidemark.operators.baskets import bought_together as products_bought_together
 from tidemark.operators.checks import differences, with_reasons
+from tidemark.operators.concentration import revenue_concentration as concentration_of
 from tidemark.operators.generate import generate_orders as generate_orders_from
 from tidemark.operators.latest import latest_as_of, latest_per_key
 from tidemark.operators.preview import preview_latest
@@ -32,6 +34,10 @@ from tidemark.operators.reports import orphan_orders as orphans_of
 from tidemark.operators.reports import revenue_by_category as category_revenue
 from tidemark.operators.reports import top_customers as ranked_customers
 from tidemark.operators.stamp import stamp
+from tidemark.operators.summaries import buyers_in_spans, daily_buyers, monthly_values, value_percentiles
+from tidemark.operators.trends import pending_duration as pending_duration_of
+from tidemark.operators.trends import revenue_subtotals as subtotals_of
+from tidemark.operators.trends import unusual_revenue_days as unusual_days_of
 from tidemark.plans.backfill import publish_status_versions, read_status_versions
 from tidemark.plans.customer_versions import top_customers_history
 from tidemark.plans.history_audits import attribute_changes
@@ -46,13 +52,15 @@ from tidemark.plans.versions_report import revenue_by_category_history
 from tidemark.session import checkpoint_root, work_dir
 from tidemark.sources.history import absent_columns, read_history
 from tidemark.sources.storage import parquet_table_path
-from tidemark.sources.versions import publish
+from tidemark.sources.versions import publish, read_version
 from tidemark.tables import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TIMESTAMP_COLUMN, TableSpec
 
 # The instant between the first run of 2026-12-08 and its retry in the shop's history.
 AS_OF = dt.datetime(2026, 12, 8, 2, 5, tzinfo=dt.timezone.utc)
 # The run that extracts the shop tables on 2026-12-15.
 DAILY_RUN = Run("run-2026-12-15", dt.datetime(2026, 12, 15, 2, 0, tzinfo=dt.timezone.utc))
+# The last whole day before that run.
+LAST_DAY = dt.date(2026, 12, 14)
 # End of the order-date window of generated orders.
 GENERATE_END = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
 
@@ -267,6 +275,45 @@ def reconcile_source(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [differences(table(spark, folder, spec.source_name), current(spark, folder, spec), spec) for spec in TABLES])
 
 
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by completed revenue with running shares, and who brings the first 80 %."""
+    return concentration_of(current(spark, folder, ORDERS))
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue with all subtotals by category, status, country and month."""
+    return subtotals_of(*[current(spark, folder, spec) for spec in (ORDERS, PRODUCTS, CUSTOMERS)])
+
+
+def pending_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders still pending at each age, open orders included."""
+    return pending_duration_of(history(spark, folder, ORDERS))
+
+
+def unusual_revenue_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a category's revenue was far from usual for that weekday."""
+    return unusual_days_of(current(spark, folder, ORDERS), current(spark, folder, PRODUCTS))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that at least 10 customers bought both of."""
+    return products_bought_together(current(spark, folder, ORDERS))
+
+
+def buyers_by_category(spark: SparkSession, folder: str, last_day: dt.date = LAST_DAY, spans=(7, 30, 90, 365)) -> DataFrame:
+    """Store one summary of buyers per category and day; answer spans of days from the summaries alone."""
+    path = f"{work_dir(spark, 'buyers_by_category')}/gold/daily_buyers"
+    publish(daily_buyers(current(spark, folder, ORDERS), current(spark, folder, PRODUCTS)), path)
+    return buyers_in_spans(read_version(spark, path), last_day, spans)
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of order values per category and month; derive months and years from the summaries alone."""
+    path = f"{work_dir(spark, 'order_value_percentiles')}/gold/monthly_values"
+    publish(monthly_values(current(spark, folder, ORDERS), current(spark, folder, PRODUCTS)), path)
+    return value_percentiles(read_version(spark, path))
+
+
 # Publishing jobs ------------------------------------------------------------
 
 def refresh_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import utc_day
 from tidemark.operators.reports import MONEY_SUM
 from tidemark.tables import CUSTOMERS, PARTITION_COLUMNS, PRODUCTS, RUN_COLUMN, TIMESTAMP_COLUMN, TableSpec
 
@@ -13,7 +14,7 @@ _EARLIEST = -(1 << 63)
 
 def utc_month(instant: Column) -> Column:
     """First day of the UTC month of an instant, whatever the session's time zone."""
-    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int")), "month")
+    return F.trunc(utc_day(instant), "month")
 
 
 def customer_cohorts(orders: DataFrame) -> DataFrame:

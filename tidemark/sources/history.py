@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.sources.erasure import without_erased
 from tidemark.tables import PARTITION_COLUMNS
 
 
@@ -28,8 +29,13 @@ def read_history(spark: SparkSession, path: str, schema: StructType | None = Non
     Files written before a column existed read it as NULL.  Partition columns
     are recovered from folder names and come last.  Conflicting types for one
     column raise instead of being cast.  ``schema`` lets an empty history be
-    read.
+    read.  Erased rows are gone.
     """
+    return without_erased(spark, path, read_history_files(spark, path, schema))
+
+
+def read_history_files(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All files of a history, those replaced by an erasure included."""
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
         reader = reader.schema(schema)

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.sources.erasure import has_erasures, without_erased
+
 _VERSION = re.compile(r"^v(\d+)$")
 
 
@@ -154,6 +156,11 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     elif version not in done:
         raise FileNotFoundError(f"version {version} of {root} is missing or incomplete")
     path = version_path(root, version)
+    return without_erased(spark, path, read_version_files(spark, path))
+
+
+def read_version_files(spark: SparkSession, path: str) -> DataFrame:
+    """All files of the version at ``path``, those replaced by an erasure included."""
     schema = _read_schema(spark, path)
     if schema is None:
         return spark.read.parquet(path)
@@ -161,13 +168,15 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
 
 
 def read_versions(spark: SparkSession, root: str, numbers: Sequence[int]) -> DataFrame:
-    """Several unpartitioned versions of the table at ``root``, stacked, in one scan."""
+    """Several unpartitioned versions of the table at ``root``, stacked, in one scan unless rows were erased from them."""
     if _delta(spark):
         return reduce(DataFrame.unionByName, [read_version(spark, root, n) for n in numbers])
     missing = sorted(set(numbers).difference(versions(spark, root)))
     if missing or not numbers:
         raise FileNotFoundError(f"versions {missing} of {root} are missing or incomplete")
     paths = [version_path(root, n) for n in numbers]
+    if any(has_erasures(spark, path) for path in paths):
+        return reduce(DataFrame.unionByName, [read_version(spark, root, n) for n in numbers])
     schema = _read_schema(spark, paths[-1])
     return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
 
@@ -193,5 +202,13 @@ def read_changes(spark: SparkSession, root: str) -> list[DataFrame]:
     return [read_versions(spark, folder, numbers) for folder in folders if (numbers := versions(spark, folder))]
 
 
+def stored_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all complete versions of the table at ``root`` and of the changes stored beside them, newest version first."""
+    found = versions(spark, root)[::-1]
+    changes = [_changes_on(root, v) for v in (*found, -1)]
+    return [version_path(root, v) for v in found] + [version_path(folder, n) for folder in changes for n in versions(spark, folder)]
+
+
 def has_version(spark: SparkSession, root: str) -> bool:
     return bool(versions(spark, root))
+
