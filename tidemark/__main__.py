@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--once", action="store_true", help="stream: process what has arrived, then stop")
     parser.add_argument("--incremental", action="store_true",
                         help="daily: merge the new batch into the stored current tables")
+    parser.add_argument("--modified-column", metavar="COLUMN",
+                        help="daily: fetch only rows whose COLUMN is later than the table's last extraction")
     parser.add_argument("--size-shuffles", action="store_true",
                         help="set spark.sql.shuffle.partitions from the size of the histories")
     return parser
@@ -88,7 +90,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     else:
         out = daily_run(spark, args.jdbc_url, root, run, props, split_partitions=args.split_partitions,
-                        incremental=args.incremental, tables=tables)
+                        incremental=args.incremental, tables=tables, modified=args.modified_column)
     out.show(truncate=False)
 
 

@@ -39,3 +39,31 @@ def differences(source: DataFrame, current: DataFrame, spec: TableSpec) -> DataF
     return both.select(
         F.lit(spec.name).alias("table_name"), F.coalesce("__theirs", "__ours").alias("row_key"), found.alias("difference"),
         F.when(found == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"), TIMESTAMP_COLUMN).where("difference IS NOT NULL")
+
+
+def newest_snapshot(history: DataFrame, spec: TableSpec) -> DataFrame:
+    """Distinct rows of the history's latest extraction, in the source table's columns."""
+    newest = history.agg(F.max(TIMESTAMP_COLUMN)).first()[0]
+    latest = history.where(F.col(TIMESTAMP_COLUMN).isNull() if newest is None else F.col(TIMESTAMP_COLUMN) == F.lit(newest))
+    return latest.select(*spec.columns).distinct()
+
+
+def column_drift(before: DataFrame, now: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per source column: rows, nulls, and distinct values that came or went between two snapshots.
+
+    Both snapshots are turned into (column, value) pairs and counted in one pass,
+    so a column with one common value costs one row per task.  Values are compared
+    as stored.
+    """
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in spec.columns])
+        counted = rows.select(F.explode(pairs).alias("p")).groupBy("p.column_name", "p.value").agg(F.count("*").alias("n"))
+        return counted.select("column_name", "value", *[(F.col("n") if s == side else F.lit(0)).cast("long").alias(s) for s in ("before", "now")])
+
+    # Every column has a result, also where both snapshots are empty.
+    columns = before.sparkSession.createDataFrame([(c, None, 0, 0) for c in spec.columns], "column_name string, value string, before long, now long")
+    both = values(before, "before").unionByName(values(now, "now")).unionByName(columns).groupBy("column_name", "value").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    known, total = F.col("value").isNotNull(), lambda condition, c: F.sum(F.when(condition, F.col(c)).otherwise(0))
+    return both.groupBy("column_name").agg(
+        F.sum("before").alias("rows_before"), F.sum("now").alias("rows_now"), total(~known, "before").alias("nulls_before"), total(~known, "now").alias("nulls_now"),
+        F.count_if(known & (F.col("before") == 0)).alias("new_values"), F.count_if(known & (F.col("now") == 0)).alias("lost_values")).select(F.lit(spec.name).alias("table_name"), "*")

@@ -24,7 +24,7 @@ from tidemark.functions.lineage import Run
 from tidemark.operators.audit import deleted_keys as deleted_keys_of
 from tidemark.operators.audit import history_batch_counts as batch_counts_of
 from tidemark.operators.baskets import bought_together as products_bought_together
-from tidemark.operators.checks import differences, with_reasons
+from tidemark.operators.checks import column_drift, differences, newest_snapshot, with_reasons
 from tidemark.operators.concentration import revenue_concentration as concentration_of
 from tidemark.operators.generate import generate_orders as generate_orders_from
 from tidemark.operators.latest import latest_as_of, latest_per_key
@@ -314,6 +314,12 @@ def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return value_percentiles(read_version(spark, path))
 
 
+def source_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How every source column differs from the newest stored snapshot, to notice a broken extraction before it is stored."""
+    parts = [column_drift(newest_snapshot(history(spark, folder, spec), spec), table(spark, folder, spec.source_name), spec) for spec in TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Publishing jobs ------------------------------------------------------------
 
 def refresh_current(spark: SparkSession, folder: str) -> DataFrame:
