@@ -212,6 +212,41 @@ def test_default_mix_meets_all_shares(spark):
         assert all(abs(got[name] / len(kept) - share / sum(target.values())) < 0.01 for name, share in target.items())
 
 
+def test_a_rare_document_is_repeated_within_the_limit_and_missed_targets_are_reported(spark):
+    rows = [(i, "w " * 20, "big", "en", "news", "clash") for i in range(5000)] + [(9001, "w " * 20, "rare", "xx", "odd", "clash")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string, rate string")
+    kept = mixing.mixed(frame, max_repeats=3)
+    assert kept.where("doc_id = 9001").count() == 3 and set(frame.columns) <= set(kept.columns)
+    gaps = {(r["label"], r["value"]): (r["target"], r["reached"]) for r in mixing.target_gaps(mixing.rates(frame, max_repeats=3), mixing.BY).collect()}
+    assert np.isclose(gaps["source", "rare"][0], 1 / (1 + 5000**0.7)) and gaps["source", "rare"][1] < gaps["source", "rare"][0] / 2
+
+
+def test_calibrated_weights_equal_a_plain_fit(spark):
+    tokens = np.array([[900, 50], [300, 200], [10, 400]], dtype=float)
+    cells = spark.createDataFrame([(f"s{i}", f"l{j}", int(tokens[i, j])) for i in range(3) for j in range(2)], "source string, lang string, tokens long")
+    weights = 0.5 * tokens
+    shares = [tokens.sum(axis=1 - axis) ** 0.7 for axis in (0, 1)]
+    for _ in range(200):
+        for axis, share in enumerate(shares):
+            scale = 0.5 * tokens.sum() * share / share.sum() / weights.sum(axis=1 - axis)
+            weights *= scale[:, None] if axis == 0 else scale
+    found = {(r["source"], r["lang"]): r["weight"] for r in mixing.calibrated(cells, ("source", "lang"), 0.7, 0.5, 100.0, tolerance=1e-6).collect()}
+    assert np.allclose([[found[f"s{i}", f"l{j}"] for j in range(2)] for i in range(3)], weights, rtol=1e-3)
+
+
+def test_training_starts_as_many_jobs_for_many_partitions(spark):
+    rows = spark.createDataFrame([(i, "good words" if i % 2 else "bad words") for i in range(200)], "doc_id long, text string")
+    labels = rows.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    started = []
+    for partitions in (4, 40):
+        group = f"training-{partitions}"
+        spark.sparkContext.setJobGroup(group, group)
+        classify.quality_model(rows.repartition(partitions), labels)
+        started.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert started[0] == started[1]
+
+
 def test_classifier_knows_held_out_texts_and_misspellings():
     # Made-up insults stand for abuse.
     rng = random.Random(5)
