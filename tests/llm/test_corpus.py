@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -139,6 +141,37 @@ def test_archives_return_every_page(spark, tmp_path):
         warc.dechunked(b"5\r\nabc")
 
 
+def _foreign_archive(n: int) -> bytes:
+    """Records as crawlers write them, each a gzip member of its own.  The page is made up for the test."""
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>page</p>"
+    head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:uuid:{}>\r\nWARC-Target-URI:\r\n http://a.example/\r\nContent-Length: {}\r\n\r\n"
+    kinds = ["warcinfo", *["response"] * n]
+    return b"".join(gzip.compress(head.format(kind, i, len(http)).encode() + http + b"\r\n\r\n") for i, kind in enumerate(kinds))
+
+
+def test_archives_of_crawlers_are_read_in_linear_time(spark, tmp_path):
+    (tmp_path / "crawl-0001.warc.gz").write_bytes(_foreign_archive(3))
+    (tmp_path / "crawl-0002.warc").write_bytes(gzip.decompress(_foreign_archive(2)))
+    (tmp_path / "crawl-0003.warc").write_bytes(b"")
+    found = sorted((r["record_id"], r["uri"], bytes(r["payload"])) for r in warc.read_archives(spark, str(tmp_path)).collect())
+    assert found == sorted((f"<urn:uuid:{i}>", "http://a.example/", b"<p>page</p>") for n in (3, 2) for i in range(1, n + 1))
+    seconds = []
+    for n in (2_000, 16_000):
+        data, started = _foreign_archive(n), time.process_time()
+        assert sum(1 for _ in warc.parsed(data)) == n + 1
+        seconds.append(time.process_time() - started)
+    assert seconds[1] < 24 * seconds[0] + 0.1  # eight times the records
+    with pytest.raises(ValueError, match="cut off"):
+        list(warc.parsed(gzip.decompress(_foreign_archive(1))[:-20]))
+
+
+def test_search_takes_empty_and_short_vectors(spark):
+    rows = [(0, [1.0, 1.0]), (1, [2.0]), (2, []), (3, [-1.0, 0.5, 9.0]), (4, None), (5, [1.0, None])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = search.top_k(search.scaled(frame, scale=2), F.col("vec_id") % 2 == 0, k=2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 8), (0, 2, 2, 0), (2, 1, 0, 0), (2, 2, 1, 0)]
+
+
 def test_templates_go_and_articles_stay(spark):
     body = lambda i: f"<div><i>Same bar</i> here</div><div class='x'><p>Text {i} &amp; more<br>line</p></div><div class='comments'>me {i}</div><script>'</p>'</script>"
     rows = [(i, "http://h.example/a", body(i)) for i in range(9)]

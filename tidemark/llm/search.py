@@ -86,8 +86,9 @@ def scaled(vectors: DataFrame, scale: int = 256) -> DataFrame:
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 1 << 15, query_rows: int = 1 << 13) -> DataFrame:
     """The ``k`` vectors with the highest inner product with each query vector, all exact.
 
-    ``vectors`` has ``vec_id`` and integer-valued ``vector`` (see ``scaled``),
-    all of one length.  Every vector but the query itself is a candidate; ties
+    ``vectors`` has ``vec_id`` and integer-valued ``vector`` (see ``scaled``).
+    Where lengths differ, missing components count as 0, so an empty vector
+    scores 0 with every other.  Every vector but the query itself is a candidate; ties
     go to the smaller id.  Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Vectors are dealt into shards of about ``shard_rows``, each searched by a
@@ -96,12 +97,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 1
     Products of components below 2**20 in up to 8192 dimensions are exact.
     """
     stored = settled(vectors.withColumn("is_query", is_query))
-    rows, asked = stored.agg(F.count("*"), F.count(F.when(F.col("is_query"), 1))).first()
+    rows, asked, width = stored.agg(F.count("*"), F.count(F.when(F.col("is_query"), 1)), F.greatest(F.lit(1), F.max(F.size("vector")))).first()
     shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asked // query_rows))
     placed = stored.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     queries = placed.where("is_query").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"))
     no_bound = F.lit(float("-inf")).alias("kth")
-    first = _searched(placed, queries.select("shard", "block", "vec_id", "vector", no_bound), k)
+    first = _searched(placed, queries.select("shard", "block", "vec_id", "vector", no_bound), k, width)
     known = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
     others = (
         queries.join(known, queries.vec_id == known.query_id, "left")
@@ -109,20 +110,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 1
                 F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
         .where("shard != home")
     )
-    found = first if shards == 1 else first.unionByName(_searched(placed, others.select("shard", "block", "vec_id", "vector", "kth"), k))
+    found = first if shards == 1 else first.unionByName(_searched(placed, others.select("shard", "block", "vec_id", "vector", "kth"), k, width))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
-def _searched(placed: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _searched(placed: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
     """Each shard's best candidates for each query sent to it."""
     def search(key: tuple, candidates: pa.Table, asked: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if candidates.num_rows and asked.num_rows:
-            tree = KdTree(candidates["vec_id"].to_numpy(), _matrix(candidates))
+            tree = KdTree(candidates["vec_id"].to_numpy(), _matrix(candidates, width))
             ids = asked["vec_id"].to_numpy()
-            out += [(np.full(len(found), ids[i]), found, scores) for i, found, scores in tree.search(ids, _matrix(asked), k, asked["kth"].to_numpy())]
+            out += [(np.full(len(found), ids[i]), found, scores) for i, found, scores in tree.search(ids, _matrix(asked, width), k, asked["kth"].to_numpy())]
         return pa.table([np.concatenate(x) for x in zip(*out)], names=["query_id", "vec_id", "score"])
 
     blocks = queries.select("shard", "block").distinct()
@@ -131,6 +132,9 @@ def _searched(placed: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return sent.toDF("shard", "vec_id", "vector", "block").groupBy("shard", "block").cogroup(asked.groupBy("to_shard", "to_block")).applyInArrow(search, "query_id long, vec_id long, score double")
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
+def _matrix(table: pa.Table, width: int) -> np.ndarray:
+    """The vectors as rows of ``width`` components, shorter ones filled up with zeros."""
     lists = table["vector"].combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+    filled = np.zeros((len(lists), width))
+    filled[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    return filled

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.llm.frames import map_batches
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _FIELDS = "record_id string, uri string, type string, refers_to string, digest string, origin string, number int, total long, block binary"
 
+#: Blocks that a task reads before it passes them on.
+_BYTES_AT_ONCE = 32 << 20
+
 
 def digest_of(payload: bytes) -> str:
     """Base32 SHA-1, as archives label payloads."""
@@ -109,27 +115,31 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 32_768, chu
 
 
 def parsed(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of one archive file, gzipped or not."""
-    if data[:2] == b"\x1f\x8b":
-        parts = []
-        while data[:2] == b"\x1f\x8b":  # one member per file or one per record
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(parts)
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = re.sub(r"\r\n[ \t]+", " ", data[at:end].decode("utf-8", "replace")).split("\r\n")[1:]
+    """Header fields (names in lower case) and block of each record of one archive file, gzipped as a whole, per record, or not at all.
+
+    Records are read one after the other, so only one is held at a time.
+    """
+    plain = io.BytesIO(data)
+    stream = io.BufferedReader(gzip.GzipFile(fileobj=plain), 1 << 20) if data[:2] == b"\x1f\x8b" else plain
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        header = []
+        while (line := stream.readline()).strip():
+            header.append(line.decode("utf-8", "replace"))
+        lines = re.sub(r"\r?\n[ \t]+", " ", "".join(header)).splitlines()
         fields = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in lines if ":" in line)}
-        at = end + 4 + int(fields["content-length"])
-        if at > len(data):
+        length = int(fields.get("content-length", -1))
+        if length < 0:
+            raise ValueError(f"record {fields.get('warc-record-id')} has no length")
+        block = stream.read(length)
+        if len(block) < length:
             raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
-        yield fields, data[end + 4 : at]
+        yield fields, block
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Response and revisit records of the WARC files under ``path``, whole.
+    """Response and revisit records of the WARC files under ``path`` (``.warc`` or ``.txt``, also with ``.gz``), whole.
 
     Returns ``record_id``, ``uri``, ``type``, ``refers_to``, ``digest`` and
     ``payload`` (null for revisits).  Segments of a record are grouped by the
@@ -137,21 +147,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     total length; then chunked framing is undone and the payload's digest
     checked.  Broken records raise an error that names them.  An empty archive gives no rows.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt*").load(path).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz,txt,txt.gz}").load(path).select("content")
 
     def records(segmented: bool) -> DataFrame:
-        def read(batch: pa.RecordBatch) -> dict:
-            rows = []
-            for content in batch.column("content"):
+        arrow = to_arrow_schema(StructType.fromDDL(_FIELDS))
+
+        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*rows), arrow)], schema=arrow)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, size = [], 0
+            for content in (value for batch in batches for value in batch.column("content")):
                 for f, block in parsed(content.as_py()):
                     kind, number = f.get("warc-type"), f.get("warc-segment-number")
                     if kind in ("response", "revisit", "continuation") and (number is not None) == segmented:
                         rows.append((f["warc-record-id"], f.get("warc-target-uri"), kind, f.get("warc-refers-to"), f.get("warc-payload-digest"),
                                      f.get("warc-segment-origin-id"), number and int(number), int(f["warc-segment-total-length"]) if "warc-segment-total-length" in f else None, block))
-            names = [field.split()[0] for field in _FIELDS.split(", ")]
-            return dict(zip(names, zip(*rows))) if rows else dict.fromkeys(names, [])
-
-        return map_batches(files, read, _FIELDS)
+                        size += len(block)
+                    if size > _BYTES_AT_ONCE:
+                        yield batch_of(rows)
+                        rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
+
+        return files.mapInArrow(read, _FIELDS)
 
     segment = F.struct("number", "total", "block")
     whole = records(False).select("record_id", "uri", "type", "refers_to", "digest", F.array(segment).alias("segments"))
