@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from tidemark.session import checkpoint_root
 from tidemark.sources.history import read_history
 from tidemark.sources.versions import changes_root, has_version, pending_changes, publish, read_changes, read_version
+from tidemark.streaming.files import stream_files
 from tidemark.tables import TIMESTAMP_COLUMN
 
 REPORT_SCHEMA = "order_id bigint, reported_at timestamp, resolved_at timestamp"
@@ -75,31 +76,9 @@ def report_micro_batch(batch: DataFrame, history: DataFrame, root: str, after_ho
         publish(read_stalled(spark, root), root)
 
 
-def watch_stalled(
-    spark: SparkSession,
-    source_path: str,
-    schema: StructType,
-    root: str,
-    checkpoint_path: str,
-    after_hours: int = 168,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Report stalled orders into the versioned table at ``root`` while history files arrive under ``source_path``.
-
-    ``checkpoint_path`` must be durable, shared storage: a query started again
-    with it goes on after the last finished micro-batch.  With ``available_now``
-    the query takes what has arrived and stops; otherwise it polls every
-    ``processing_time``.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-
-    def report(batch: DataFrame, batch_id: int) -> None:
+def watch_stalled(spark: SparkSession, source_path: str, schema: StructType, root: str, checkpoint_path: str, after_hours: int = 168, **how) -> StreamingQuery:
+    """Report stalled orders into the versioned table at ``root`` while history files arrive; see ``stream_files`` for the options."""
+    def report(batch: DataFrame) -> None:
         report_micro_batch(batch, read_history(batch.sparkSession, source_path, schema), root, after_hours)
 
-    writer = reader.parquet(source_path).writeStream.foreachBatch(report).option("checkpointLocation", checkpoint_path)
-    trigger = {"availableNow": True} if available_now or not processing_time else {"processingTime": processing_time}
-    return writer.trigger(**trigger).start()
+    return stream_files(spark, source_path, schema, report, checkpoint_path, **how)
