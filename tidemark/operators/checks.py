@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.reports import missing_keys
 from tidemark.tables import TIMESTAMP_COLUMN, TableSpec
 
 STATUSES = ("completed", "pending", "cancelled", "refunded")
@@ -19,13 +20,19 @@ def clean_status(status: Column) -> Column:
 
 
 def with_reasons(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """``orders`` with ``clean_status`` and ``reasons`` why reports would drop or miscount them, empty if none."""
-    known = lambda df, key, name: df.select(F.col(key).alias(name)).where(F.col(name).isNotNull()).distinct()
-    joined = orders.join(known(products, "product_id", "__product"), F.col("product_id") == F.col("__product"), "left").join(
-        known(customers, "customer_id", "__customer"), F.col("customer_id") == F.col("__customer"), "left")
+    """``orders`` with ``clean_status`` and ``reasons`` why reports would drop or miscount them, empty if none.
+
+    Only the keys without a row in their table are joined to the orders. They are
+    usually few enough to be broadcast, so that whole orders aren't shuffled by a
+    customer who may have placed a large share of them.  ``orders`` is read three
+    times: pass a stored table.
+    """
+    joined = orders
+    for key, dimension in (("product_id", products), ("customer_id", customers)):
+        joined = joined.join(missing_keys(orders, dimension, key, f"__no_{key}"), F.col(key).eqNullSafe(F.col(f"__{key}")), "left").drop(f"__{key}")
     cleaned = joined.withColumn("clean_status", clean_status(F.col("status")))
-    faults = {"status": "clean_status", "amount": "total_amount", "product": "__product", "customer": "__customer"}
-    return cleaned.withColumn("reasons", F.array_compact(F.array(*[F.when(F.col(c).isNull(), reason) for reason, c in faults.items()]))).drop("__product", "__customer")
+    faults = {"status": F.col("clean_status").isNull(), "amount": F.col("total_amount").isNull(), "product": F.col("__no_product_id"), "customer": F.col("__no_customer_id")}
+    return cleaned.withColumn("reasons", F.array_compact(F.array(*[F.when(fault, reason) for reason, fault in faults.items()]))).drop("__no_product_id", "__no_customer_id")
 
 
 def differences(source: DataFrame, current: DataFrame, spec: TableSpec) -> DataFrame:

@@ -105,7 +105,7 @@ def top_customers(orders: DataFrame, customers: DataFrame, partitions: int | Non
     return ranked.select("customer_id", "full_name", "country", "total_spent", "order_count", "rank")
 
 
-def _missing_keys(orders: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+def missing_keys(orders: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct ``key`` values referenced by ``orders`` that ``dimension`` lacks, NULL included."""
     referenced = orders.select(key).distinct()
     known = dimension.select(key).where(F.col(key).isNotNull()).distinct()
@@ -124,8 +124,8 @@ def orphan_orders(orders: DataFrame, products: DataFrame, customers: DataFrame)
     that may hold a large share of them.  ``orders`` is read three times:
     pass a stored table or a checkpointed DataFrame, not a costly plan.
     """
-    missing_products = _missing_keys(orders, products, "product_id", "product_missing")
-    missing_customers = _missing_keys(orders, customers, "customer_id", "customer_missing")
+    missing_products = missing_keys(orders, products, "product_id", "product_missing")
+    missing_customers = missing_keys(orders, customers, "customer_id", "customer_missing")
     flagged = (
         orders.select("order_id", "customer_id", "product_id", "status")
         .join(missing_products, F.col("product_id").eqNullSafe(F.col("__product_id")), "left")

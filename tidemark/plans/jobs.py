@@ -263,7 +263,8 @@ def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Publish orders fit for reports and, separately, the others with their reasons; return status and reasons of all."""
     root = work_dir(spark, "quarantine_orders")
     checkpoint_root(spark)
-    checked = with_reasons(*[current(spark, folder, spec) for spec in (ORDERS, PRODUCTS, CUSTOMERS)]).checkpoint()
+    orders = current(spark, folder, ORDERS).checkpoint()
+    checked = with_reasons(orders, current(spark, folder, PRODUCTS), current(spark, folder, CUSTOMERS)).checkpoint()
     fit = F.size("reasons") == 0
     publish(checked.where(fit).withColumn("status", F.col("clean_status")).drop("clean_status", "reasons"), f"{root}/silver/accepted_orders")
     publish(checked.where(~fit).drop("clean_status"), f"{root}/silver/quarantined_orders")

@@ -35,18 +35,24 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
         "cohort_month", "month_number", "cohort_size", "active_customers", "order_count", "total_spent", (F.col("active_customers") / F.col("cohort_size")).alias("retention"))
 
 
-def _periods(history: DataFrame, spec: TableSpec, columns: list[str]) -> DataFrame:
-    """Every stored state of a key with the time it held, in microseconds: from ``since`` until before ``until``."""
+def attribute_periods(history: DataFrame, spec: TableSpec, columns: list[str]) -> DataFrame:
+    """Every state of a key's ``columns`` with the time it held, in microseconds: from ``__since`` until before ``__until``.
+
+    Snapshots that repeat the state before them are left out, so a key has as many
+    rows as its attributes had changes, however often it was extracted.
+    """
     batch = [TIMESTAMP_COLUMN, RUN_COLUMN, *PARTITION_COLUMNS]
     rows = history.select(F.col(spec.key).alias("__key"), *batch, *columns).where("__key IS NOT NULL").dropDuplicates(["__key", *batch])
     order = Window.partitionBy("__key").orderBy(*[F.col(c).asc_nulls_first() for c in batch])
-    since = F.coalesce(F.unix_micros(TIMESTAMP_COLUMN), F.lit(_EARLIEST))
-    return rows.select("__key", *columns, (F.row_number().over(order) == 1).alias("__first"), since.alias("__since"), F.lead(since).over(order).alias("__until"))
+    since, state = F.coalesce(F.unix_micros(TIMESTAMP_COLUMN), F.lit(_EARLIEST)), F.struct(*columns)
+    # The state before a key's first row is null, which no struct equals.
+    changes = rows.withColumn("__first", F.row_number().over(order) == 1).withColumn("__same", F.lag(state).over(order).eqNullSafe(state)).where(~F.col("__same"))
+    return changes.select("__key", *columns, "__first", since.alias("__since"), F.lead(since).over(order).alias("__until"))
 
 
 def _as_ordered(orders: DataFrame, history: DataFrame, spec: TableSpec, columns: list[str]) -> DataFrame:
     """``orders`` with ``columns`` of the row their key had when the order was placed; the key's first row if it had none."""
-    periods = _periods(history, spec, columns)
+    periods = attribute_periods(history, spec, columns)
     placed = F.unix_micros("order_date")
     since = F.when(F.col("__first"), F.lit(_EARLIEST)).otherwise(F.col("__since"))
     held = F.when(placed.isNull(), F.col("__first")).otherwise((since <= placed) & (F.col("__until").isNull() | (placed < F.col("__until"))))
@@ -56,7 +62,7 @@ def _as_ordered(orders: DataFrame, history: DataFrame, spec: TableSpec, columns:
 def order_facts(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order with its product's category and price and its customer's country as they were at ``order_date``.
 
-    ``products`` and ``customers`` are histories.  A key has one row per run at most, so the
+    ``products`` and ``customers`` are histories.  A key's periods don't overlap, so the
     join on key and period adds no rows; later changes never alter earlier orders.
     """
     return _as_ordered(_as_ordered(orders, products, PRODUCTS, ["category", "price"]), customers, CUSTOMERS, ["country"])
