@@ -127,6 +127,18 @@ def test_search_equals_brute_force(spark):
     assert got == expected
 
 
+def test_stored_trees_find_the_best_vectors():
+    rng = np.random.default_rng(8)
+    vectors = np.floor(rng.normal(size=(3000, 3)) * 9)
+    vectors[1000:1400] = vectors[0]  # more copies than a leaf holds
+    built = search.KdTree.built(np.arange(3000), vectors, leaf=50)
+    tree = search.KdTree.restored(built.stored(), 3)
+    assert len(tree.nodes) > 50 and sorted(tree.ids) == list(range(3000))
+    for i, ids, scores in tree.search(np.arange(40), vectors[:40], 5, np.full(40, -np.inf)):
+        expected = sorted((-(vectors[j] @ vectors[i]), j) for j in range(3000) if j != i)[:5]
+        assert sorted(zip(-scores, ids)) == expected
+
+
 def test_archives_return_every_page(spark, tmp_path):
     long = "<p>é漢</p>\r\n\r\nWARC/1.1\r\n" * 4000
     pages = {1: "<p>a</p>", 2: "<p>a</p>", 3: None, 4: "", 5: long, 6: long, 7: "<b>"}

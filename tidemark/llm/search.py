@@ -13,31 +13,46 @@ from pyspark.sql import functions as F
 from tidemark.llm.frames import settled
 
 _LEAF = 512
+_TREE = ("ids", "vectors", "nodes", "low", "high")
 
 
 class KdTree:
-    """Integer vectors split at medians; every node knows the tight box around its vectors."""
+    """Integer vectors split at medians; every node knows the tight box around its vectors.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order, self.nodes, self.low, self.high = np.arange(len(ids)), [], [], []
+    Vectors lie in the order of the leaves, so a node is a range of them and
+    the tree is five arrays, which ``stored`` turns into values of a table row.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, low: np.ndarray, high: np.ndarray):
+        self.ids, self.vectors, self.nodes, self.low, self.high = ids, vectors, nodes, low, high
 
-        def build(part: np.ndarray) -> int:
-            node, rows = len(self.nodes), vectors[part]
+    @classmethod
+    def built(cls, ids: np.ndarray, vectors: np.ndarray, leaf: int = _LEAF) -> KdTree:
+        order, nodes, boxes = np.arange(len(ids)), [], []
+
+        def split(begin: int, end: int) -> int:
+            node, part = len(nodes), order[begin:end]
+            rows = vectors[part]
             low, high = rows.min(0), rows.max(0)
-            self.nodes.append(None)
-            self.low.append(low)
-            self.high.append(high)
+            nodes.append([begin, end, 0, 0])
+            boxes.append((low, high))
             axis = int((high - low).argmax())
-            if len(part) <= _LEAF or high[axis] == low[axis]:
-                self.nodes[node] = (ids[part], rows)
-            else:
+            if len(part) > leaf and high[axis] > low[axis]:
                 half = len(part) // 2
-                split = part[np.argpartition(rows[:, axis], half)]
-                self.nodes[node] = (build(split[:half]), build(split[half:]))
+                order[begin:end] = part[np.argpartition(rows[:, axis], half)]
+                nodes[node][2:] = split(begin, begin + half), split(begin + half, end)
             return node
 
-        build(order)
-        self.low, self.high = np.array(self.low), np.array(self.high)
+        split(0, len(ids))
+        return cls(ids[order], vectors[order], np.array(nodes), *map(np.array, zip(*boxes)))
+
+    def stored(self) -> dict[str, bytes]:
+        return {name: getattr(self, name).tobytes() for name in _TREE}
+
+    @classmethod
+    def restored(cls, row: dict[str, bytes], width: int) -> KdTree:
+        whole = {name: np.frombuffer(row[name], np.int64).reshape(-1, *shape) for name, shape in (("ids", ()), ("nodes", (4,)))}
+        return cls(**whole, **{name: np.frombuffer(row[name]).reshape(-1, width) for name in ("vectors", "low", "high")})
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, kth: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per query the ids and scores that can belong to its ``k`` best.
@@ -54,15 +69,15 @@ class KdTree:
             queue = [(-bound[0], 0)]
             while queue and -queue[0][0] >= least:
                 _, node = heappop(queue)
-                left, right = self.nodes[node]
-                if isinstance(left, int):
+                begin, end, left, right = self.nodes[node]
+                if left:
                     heappush(queue, (-bound[left], left))
                     heappush(queue, (-bound[right], right))
                     continue
-                scores = right @ query
-                good = np.flatnonzero((scores >= least) & (left != query_ids[i]))
+                ids, scores = self.ids[begin:end], self.vectors[begin:end] @ query
+                good = np.flatnonzero((scores >= least) & (ids != query_ids[i]))
                 if len(good):
-                    best_ids, best = np.concatenate([best_ids, left[good]]), np.concatenate([best, scores[good]])
+                    best_ids, best = np.concatenate([best_ids, ids[good]]), np.concatenate([best, scores[good]])
                     if len(best) > k:
                         # Highest score first, then smallest id.
                         top = np.lexsort((best_ids, -best))[:k]
@@ -91,8 +106,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 1
     scores 0 with every other.  Every vector but the query itself is a candidate; ties
     go to the smaller id.  Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Vectors are dealt into shards of about ``shard_rows``, each searched by a
-    task for blocks of queries.  A first pass searches one shard per query;
+    Vectors are dealt into shards of about ``shard_rows``. Each shard's tree is
+    built once and stored, then searched for blocks of queries.  A first pass searches one shard per query;
     its k-th scores let the second pass skip most of what can't win.
     Products of components below 2**20 in up to 8192 dimensions are exact.
     """
@@ -100,9 +115,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 1
     rows, asked, width = stored.agg(F.count("*"), F.count(F.when(F.col("is_query"), 1)), F.greatest(F.lit(1), F.max(F.size("vector")))).first()
     shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asked // query_rows))
     placed = stored.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    trees = _trees(placed, width)
     queries = placed.where("is_query").withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"))
     no_bound = F.lit(float("-inf")).alias("kth")
-    first = _searched(placed, queries.select("shard", "block", "vec_id", "vector", no_bound), k, width)
+    first = _searched(trees, queries.select("shard", "block", "vec_id", "vector", no_bound), k, width)
     known = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
     others = (
         queries.join(known, queries.vec_id == known.query_id, "left")
@@ -110,26 +126,35 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 1
                 F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
         .where("shard != home")
     )
-    found = first if shards == 1 else first.unionByName(_searched(placed, others.select("shard", "block", "vec_id", "vector", "kth"), k, width))
+    found = first if shards == 1 else first.unionByName(_searched(trees, others.select("shard", "block", "vec_id", "vector", "kth"), k, width))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
-def _searched(placed: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
+def _trees(placed: DataFrame, width: int) -> DataFrame:
+    """The tree of each shard, one row each."""
+    def build(key: tuple, rows: pa.Table) -> pa.Table:
+        tree = KdTree.built(rows["vec_id"].to_numpy(), _matrix(rows, width)).stored()
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32())} | {name: pa.array([tree[name]], pa.binary()) for name in _TREE})
+
+    fields = ", ".join(f"{name} binary" for name in _TREE)
+    return settled(placed.select("shard", "vec_id", "vector").groupBy("shard").applyInArrow(build, f"shard int, {fields}"))
+
+
+def _searched(trees: DataFrame, queries: DataFrame, k: int, width: int) -> DataFrame:
     """Each shard's best candidates for each query sent to it."""
-    def search(key: tuple, candidates: pa.Table, asked: pa.Table) -> pa.Table:
+    def search(key: tuple, shard: pa.Table, asked: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if candidates.num_rows and asked.num_rows:
-            tree = KdTree(candidates["vec_id"].to_numpy(), _matrix(candidates, width))
-            ids = asked["vec_id"].to_numpy()
+        if shard.num_rows and asked.num_rows:
+            tree, ids = KdTree.restored(shard.to_pylist()[0], width), asked["vec_id"].to_numpy()
             out += [(np.full(len(found), ids[i]), found, scores) for i, found, scores in tree.search(ids, _matrix(asked, width), k, asked["kth"].to_numpy())]
         return pa.table([np.concatenate(x) for x in zip(*out)], names=["query_id", "vec_id", "score"])
 
     blocks = queries.select("shard", "block").distinct()
-    sent = placed.select("shard", "vec_id", "vector").join(blocks, "shard")
     asked = queries.toDF("to_shard", "to_block", "vec_id", "vector", "kth")
-    return sent.toDF("shard", "vec_id", "vector", "block").groupBy("shard", "block").cogroup(asked.groupBy("to_shard", "to_block")).applyInArrow(search, "query_id long, vec_id long, score double")
+    sent = trees.join(blocks, "shard")
+    return sent.groupBy("shard", "block").cogroup(asked.groupBy("to_shard", "to_block")).applyInArrow(search, "query_id long, vec_id long, score double")
 
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
