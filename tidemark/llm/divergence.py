@@ -111,11 +111,12 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     Columns: ``lang``, ``source``, ``part``, ``item``, ``value`` (in billionths), ``rank``.
     """
     named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    # One exchange serves the sums per source, those per language, and their join.
+    # One exchange serves the sums per source and those per language, and each text is split once.
     by_source = term_counts(named, ["lang", "source"], letter_terms).repartition("lang", "term").groupBy("lang", "term", "source").agg(
         F.sum("count").alias("count"), F.sum("n_docs").alias("n_docs"))
-    common = by_source.groupBy("lang", "term").agg(F.sum("count").alias("total"), F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_docs).drop("n_docs")
-    kept = settled(by_source.drop("n_docs").join(common, ["lang", "term"]).select("lang", "source", "term", "count", "total"))
+    everywhere = Window.partitionBy("lang", "term")
+    common = by_source.select("*", F.sum("count").over(everywhere).alias("total"), F.sum("n_docs").over(everywhere).alias("holders")).where(F.col("holders") >= min_docs)
+    kept = settled(common.select("lang", "source", "term", "count", "total"))
 
     sizes = kept.groupBy("lang", "source").agg(F.sum("count").alias("size"))
     languages = kept.groupBy("lang", "term").agg(F.max("total").alias("total")).groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("total").alias("lang_size"))
