@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 
 import pyarrow as pa
@@ -45,53 +46,78 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(docs, classify.toxicity_model(docs, _table(spark, folder, "labels")), 0.3)
 
 
-def _ranges(ids: DataFrame, rows_per_range: int, most: int = 10_000) -> Column:
-    """Number of each ``doc_id``'s range; ranges ascend and hold about equally many rows, however the ids are spread."""
-    count = min(most, ids.count() // rows_per_range)
-    if count < 2:
+def _ranges(ids: DataFrame, rows_per_range: int, most_knots: int = 10_000) -> Column:
+    """Number of each ``doc_id``'s range; ranges ascend and hold about equally many rows, however the ids are spread.
+
+    Up to ``most_knots`` quantiles of the ids are found; where each step between two holds more than
+    ``rows_per_range`` rows, it is cut into equally wide ranges.  So there are as many ranges as the table needs.
+    """
+    count = ids.count() / rows_per_range
+    steps = int(min(most_knots, count))
+    if steps < 2:
         return F.lit(0)
     listed = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
-    shares = listed([i / count for i in range(1, count)], "double")
-    starts = sorted(set(ids.agg(F.percentile_approx("doc_id", shares, 20 * count)).first()[0]))
-    known = listed(starts, "bigint")
-    # Binary search for the number of starts up to the id.
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    shares = listed([i / steps for i in range(steps + 1)], "double")
+    knots = sorted(set(ids.agg(F.percentile_approx("doc_id", shares, 20 * steps)).first()[0]))
+    known, cuts = listed(knots, "bigint"), math.ceil(count / steps)
+    # Binary search for the number of knots up to the id.
+    powers = F.array(*[F.lit(1 << k) for k in reversed(range(len(knots).bit_length()))])
+    at = F.aggregate(powers, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    if cuts < 2:
+        return at
+
+    def cut(at: Column) -> Column:
+        low, high = F.get(known, at - 1).cast("double"), F.get(known, at).cast("double")
+        part = F.floor((F.col("doc_id").cast("double") - low) / (high - low) * cuts)
+        return at.cast("long") * cuts + F.when(high > low, F.least(part, F.lit(cuts - 1))).otherwise(0)
+
+    return F.transform(F.array(at), cut)[0]
 
 
-def followed(docs: DataFrame, rows_per_range: int = 2_000) -> DataFrame:
-    """``range``, ``doc_id``, ``text``, ``next_id`` and ``next_text``: each document with the next by ascending doc_id, the last with the first.
+def followed(docs: DataFrame, rows_per_range: int = 2_000, most_knots: int = 10_000) -> DataFrame:
+    """Each document with the next by ascending doc_id, the last with the first.
+
+    Columns: ``range``, ``place`` in it from 1, ``doc_id``, ``text``, ``next_id``, ``next_text`` and
+    ``closes``, true for the last document of a range.  Rows without a doc_id have no place and are left out.
 
     Documents are sorted within ranges of ids that hold about equally many;
     only the first document of each range is passed on to the range before it,
     so no task sees all of them.
     """
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranged = rows.withColumn("range", _ranges(rows.select("doc_id"), rows_per_range))
+    ranged = rows.withColumn("range", _ranges(rows.select("doc_id"), rows_per_range, most_knots))
     heads = ranged.groupBy("range").agg(F.min(F.struct("doc_id", "text")).alias("head"))
     order = Window.orderBy("range")
     # One row of two numbers per range.
     successors = heads.select("range").select("range", F.coalesce(F.lead("range").over(order), F.min("range").over(Window.partitionBy())).alias("after"))
     after = successors.join(heads.withColumnRenamed("range", "after"), "after").select("range", "head")
-    following = F.lead(F.struct("doc_id", "text")).over(Window.partitionBy("range").orderBy("doc_id"))
-    return ranged.withColumn("next", following).join(after, "range").select(
-        "range", "doc_id", "text", F.coalesce("next", "head").alias("next")).select("range", "doc_id", "text", F.col("next.doc_id").alias("next_id"), F.col("next.text").alias("next_text"))
+    within = Window.partitionBy("range").orderBy("doc_id", "text")
+    placed = ranged.select("*", F.row_number().over(within).alias("place"), F.lead(F.struct("doc_id", "text")).over(within).alias("next"))
+    following = F.coalesce("next", "head")
+    return placed.join(after, "range").select(
+        "range", "place", "doc_id", "text", following["doc_id"].alias("next_id"), following["text"].alias("next_text"), F.col("next").isNull().alias("closes"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document, of an edited copy that ends like the next document, and their likeness."""
+    """Fingerprint of every document, of an edited copy that ends like the next document, and their likeness.
+
+    Rows without a doc_id are left out, as no document comes next to them.
+    """
     pairs = followed(_table(spark, folder, "documents"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    # The row number keeps repeated rows apart.
-    rows = pairs.withColumn("edited", edited).select("range", F.struct(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).alias("doc"),
-        F.array("text", "edited", "next_text").alias("versions"))
+    # The next document's fingerprint is that of its own row, except beyond the end of a range.
+    rows = pairs.withColumn("edited", edited).select(
+        "range", F.struct("place", "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")).alias("doc"),
+        F.array_compact(F.array("text", "edited", F.when(F.col("closes"), F.col("next_text")))).alias("versions"))
     versions = rows.select("range", "doc", F.posexplode("versions").alias("version", "text")).select("range", F.struct("doc", "version").alias("key"), "text")
     # All texts of a document are in the task of its range, so only the texts are shuffled, and once.
-    lanes = fingerprints.with_fingerprints(versions, "text", "key", within=("range",)).select("range", "key.doc", "key.version", "lanes")
+    lanes = fingerprints.with_fingerprints(versions, "text", "key", within=("range",))
+    place, version = F.col("key.doc.place"), F.col("key.version")
+    uses = F.array(F.struct(place.alias("place"), version.alias("version")), F.when(version == 0, F.struct((place - 1).alias("place"), F.lit(2).alias("version"))))
+    used = lanes.select("range", "key.doc", "lanes", F.explode(F.array_compact(uses)).alias("use")).select("range", "use.place", "use.version", "doc", "lanes")
     own, changed, following = (F.max(F.when(F.col("version") == i, F.col("lanes"))).alias(name) for i, name in enumerate(("own", "changed", "following")))
-    return lanes.groupBy("range", "doc").agg(own, changed, following).select(
+    return used.groupBy("range", "place").agg(F.max(F.when(F.col("version") == 0, F.col("doc"))).alias("doc"), own, changed, following).where("place > 0").select(
         "doc.doc_id", "doc.n_chars", "doc.edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"), fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
 
