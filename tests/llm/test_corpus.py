@@ -127,6 +127,26 @@ def test_search_equals_brute_force(spark):
     assert got == expected
 
 
+def test_search_skips_regions_that_cannot_win(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(8, 4)) * 20
+    vectors = np.round(centres[np.arange(2400) % 8] + rng.normal(size=(2400, 4)))
+    vectors[::3] = vectors[0]  # a third of all rows are copies
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    places = search.Regions.fitted(vectors[:500], 8)
+    assert np.bincount(places.of(vectors), minlength=8).max() < 1400 and len(set(places.of(vectors))) > 4
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in search.top_k(frame, F.col("vec_id") % 100 == 0, shard_rows=100, query_rows=10).collect()}
+    expected = {}
+    for q in range(0, 2400, 100):
+        scores = vectors @ vectors[q]
+        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:5]
+        expected |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(best)}
+    assert got == expected
+    # Boxes in opposite corners: the query's own region holds all that it can find.
+    low, high = np.array([[-9.0, -9.0], [4.0, 4.0]]), np.array([[-5.0, -5.0], [8.0, 8.0]])
+    assert search.promising(np.array([[1.0, 2.0], [1.0, 2.0]]), np.array([15.0, -np.inf]), low, high).tolist() == [[False, True], [True, True]]
+
+
 def test_stored_trees_find_the_best_vectors():
     rng = np.random.default_rng(8)
     vectors = np.floor(rng.normal(size=(3000, 3)) * 9)
@@ -226,13 +246,14 @@ def test_half_kept_texts_stand_apart_from_unrelated_ones(spark):
     assert sum(r.edited < 0.3 for r in near) <= 6 and sum(r.other >= 0.3 for r in near) <= 1
 
 
-def test_next_documents_come_from_even_ranges(spark):
-    ids = [*range(0, 3000, 3), 1 << 60, -5]
-    rows = followed(spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string"), rows_per_range=100).collect()
+@pytest.mark.parametrize("ids, most_knots, largest", [
+    ([*range(0, 3000, 3), 1 << 60, -5], 10_000, 150), ([*range(0, 3000, 3)], 3, 150), ([-(1 << 63), 4, 5, (1 << 63) - 1], 2, 2)])
+def test_next_documents_come_from_even_ranges(spark, ids, most_knots, largest):
+    rows = followed(spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string"), max(1, len(ids) // 10), most_knots).collect()
     order = sorted(ids)
     assert {r.doc_id: (r.next_id, r.next_text) for r in rows} == {i: (j, f"t{j}") for i, j in zip(order, order[1:] + order[:1])}
-    sizes = Counter(r.range for r in rows)
-    assert len(sizes) == 10 and max(sizes.values()) < 150
+    ranges = [r.range for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert ranges == sorted(ranges) and max(Counter(ranges).values()) <= largest
 
 
 def test_mixing_moves_shares_to_targets(spark):
