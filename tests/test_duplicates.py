@@ -6,9 +6,11 @@ import random
 import re
 import unicodedata
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.duplicates import letters_only, mailbox, rare_parts, same_person
+from tidemark.operators import duplicates
+from tidemark.operators.duplicates import compared_names, letters_only, mailbox, rare_parts, same_person
 
 ACCOUNTS = "customer_id long, first_name string, last_name string, email string, country string"
 
@@ -56,7 +58,9 @@ def test_names_and_emails_are_cleaned(spark):
     assert tuple(row) == ("zoeann", "fi2ł", "a.b@c.test+z@q", None)
 
 
-def test_groups_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [duplicates.CROWD, 1])
+def test_groups_equal_comparing_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(duplicates, "CROWD", crowd)
     draw, rows = random.Random(3), []
     stems = ["".join(draw.choices("abcdeio", k=draw.randint(3, 12))) for _ in range(6)] + ["aaaaaaaaaaaa", "ab" * 30]
     for key in range(1, 301):
@@ -82,3 +86,12 @@ def test_names_that_share_a_common_surname_meet_only_at_rare_parts(spark):
     parts = rare_parts(names)
     assert parts.groupBy("part").count().agg(F.max("count")).first()[0] <= 30
     assert parts.where("part like 'mid%' or part like 'sch%'").count() == 0
+
+
+def test_more_names_in_a_country_bring_hardly_more_comparisons_of_each(spark):
+    draw = random.Random(5)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    names = sorted({"".join(draw.choices(syllables, k=draw.randint(7, 10))) for _ in range(4000)})
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    groups = spark.createDataFrame([("land:peru", name, i) for i, name in enumerate(names)], "shared string, name string, first long")
+    assert compared_names(groups).count() < len(names)

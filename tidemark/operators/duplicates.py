@@ -12,6 +12,8 @@ from tidemark.session import checkpoint_root
 
 #: One edit is allowed per so many characters of the longer name.
 CHARS_PER_EDIT = 10
+#: From so many names with an equal piece on, only those that share a rare part as well are compared.
+CROWD = 500
 _GRAM = 3
 _OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -56,6 +58,46 @@ def rare_parts(names: DataFrame) -> DataFrame:
     return ranked.select("name", F.explode(F.slice("parts", F.lit(1), enough)).alias("p")).select("name", "p.part")
 
 
+def name_pieces(names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``names`` with ``piece``, as the longer and as the shorter name of a pair: similar names have a piece in common.
+
+    A longer name of n characters allows k = n / 10 edits and is cut into k + 1
+    pieces.  Going from the left, take the first point at which there were fewer
+    edits than pieces: the last piece is unchanged, with as many edits before it as
+    pieces.  So the shorter name has it at most that far from its place, counted
+    from the start, and at most as far as the remaining edits, counted from the end.
+    """
+    size, edits = F.length("name"), F.expr(f"longer div {CHARS_PER_EDIT}")
+    pieces = lambda rows: rows.withColumn("edits", edits).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("edits").cast("int")))).withColumn(
+        "start", F.expr("int(i * longer div (edits + 1))")).withColumn("chars", F.expr("int((i + 1) * longer div (edits + 1)) - start"))
+    keyed = lambda rows, start: rows.withColumn("piece", F.xxhash64("longer", "i", F.substring("name", start + 1, F.col("chars")))).select(*names.columns, "piece")
+
+    whole = pieces(names.where(size >= CHARS_PER_EDIT).withColumn("longer", size))
+    lengths = F.sequence(F.greatest(size, F.lit(CHARS_PER_EDIT)), F.expr(f"int({CHARS_PER_EDIT} * length(name) div {CHARS_PER_EDIT - 1})"))
+    partners = pieces(names.where(size >= CHARS_PER_EDIT - 1).withColumn("longer", F.explode(lengths)))
+    moved = F.expr("sequence(int(greatest(-i, length(name) - longer - edits + i)), int(least(i, length(name) - longer + edits - i)))")
+    shifted = partners.withColumn("moved", F.explode(moved)).withColumn("start", F.col("start") + F.col("moved")).where((F.col("start") >= 0) & (F.col("start") + F.col("chars") <= size))
+    return keyed(whole, F.col("start")), keyed(shifted, F.col("start"))
+
+
+def compared_names(groups: DataFrame) -> DataFrame:
+    """Pairs of different names to compare, among them all similar ones: ``name``, ``first``, ``other_name`` and ``other``.
+
+    ``groups`` has a row per contact (``shared``) and name.  Names meet if they share
+    a contact and a piece.  Where very many do, as with a common surname, they must
+    also share a rare part.
+    """
+    longer, shorter = name_pieces(groups)
+    crowded = longer.groupBy("shared", "piece").count().where(F.col("count") > CROWD).select("shared", "piece", F.lit(True).alias("crowded")).checkpoint()
+    longer, shorter = [side.join(crowded, ["shared", "piece"], "left") for side in (longer, shorter)]
+    parts = rare_parts(longer.where("crowded").select("name").union(shorter.where("crowded").select("name"))).checkpoint()
+    keys = ["shared", "piece", "part"]
+    split = lambda side: side.where("crowded IS NULL").select("shared", "piece", F.lit("").alias("part"), "name", "first").unionByName(
+        side.where("crowded").join(parts, "name").select(*keys, "name", "first"))
+    others = split(shorter).withColumnsRenamed({"name": "other_name", "first": "other"})
+    return split(longer).join(others, keys).where((F.length("name") > F.length("other_name")) | (F.col("name") < F.col("other_name"))).select("name", "first", "other_name", "other")
+
+
 def same_person(accounts: DataFrame) -> DataFrame:
     """``customer_id``, ``person_id`` and ``account_count`` of every account that matches another.
 
@@ -65,20 +107,17 @@ def same_person(accounts: DataFrame) -> DataFrame:
     without a first or last name match none.
 
     Accounts with equal name and contact are linked to one of them and compared
-    once.  Different names meet only where they share a contact and a rare part
-    (``rare_parts``), so neither a country nor a common surname compares all its
+    once.  Different names meet only where they share a contact and a long piece
+    (``compared_names``), so neither a country nor a common surname compares all its
     accounts with each other; edit distance then decides.
     """
     checkpoint_root(accounts.sparkSession)
     rows = shared_contacts(accounts).checkpoint()
-    groups = rows.groupBy("shared", "name").agg(F.min("customer_id").alias("first"))
+    groups = rows.groupBy("shared", "name").agg(F.min("customer_id").alias("first")).checkpoint()
     equal = rows.join(groups, ["shared", "name"]).where("customer_id != first").select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
 
-    keyed = groups.join(rare_parts(rows), "name").select("shared", "part", "name", "first")
-    other = keyed.toDF("shared", "part", "other_name", "other")
-    longer, shorter = F.greatest(F.length("name"), F.length("other_name")), F.least(F.length("name"), F.length("other_name"))
-    near = keyed.join(other, ["shared", "part"]).where((F.col("name") < F.col("other_name")) & (CHARS_PER_EDIT * (longer - shorter) <= longer))
-    similar = near.where(CHARS_PER_EDIT * F.levenshtein("name", "other_name") <= longer).select(F.col("first").alias("a"), F.col("other").alias("b"))
+    longest = F.greatest(F.length("name"), F.length("other_name"))
+    similar = compared_names(groups).where(CHARS_PER_EDIT * F.levenshtein("name", "other_name") <= longest).select(F.col("first").alias("a"), F.col("other").alias("b"))
 
     # Groups take the smallest number they reach, so negated ids give the greatest.
     linked = components(equal.unionByName(similar).select((-F.col("a")).alias("a"), (-F.col("b")).alias("b")))
