@@ -10,6 +10,8 @@ from tidemark.tables import TIMESTAMP_COLUMN, TableSpec
 
 STATUSES = ("completed", "pending", "cancelled", "refunded")
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Rows per task when snapshots are compared: it bounds the distinct values that a task holds in memory.
+ROWS_PER_TASK = 250_000
 
 
 def clean_status(status: Column) -> Column:
@@ -49,27 +51,34 @@ def differences(source: DataFrame, current: DataFrame, spec: TableSpec) -> DataF
 
 
 def newest_snapshot(history: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows of the history's latest extraction, in the source table's columns."""
+    """Rows of the history's latest extraction, in the source table's columns."""
     newest = history.agg(F.max(TIMESTAMP_COLUMN)).first()[0]
     latest = history.where(F.col(TIMESTAMP_COLUMN).isNull() if newest is None else F.col(TIMESTAMP_COLUMN) == F.lit(newest))
-    return latest.select(*spec.columns).distinct()
+    return latest.select(*spec.columns)
 
 
 def column_drift(before: DataFrame, now: DataFrame, spec: TableSpec) -> DataFrame:
     """Per source column: rows, nulls, and distinct values that came or went between two snapshots.
 
-    Both snapshots are turned into (column, value) pairs and counted in one pass,
-    so a column with one common value costs one row per task.  Values are compared
-    as stored.
+    Equal rows of ``before`` count once.  Both snapshots are turned into (column,
+    value) pairs, counted first within pieces of the rows, so that a common value
+    costs one row per piece, and then over all.  The number of tasks grows with the
+    snapshots, which keeps the memory of each the same.  Values are compared as stored.
     """
+    tasks = {side: max(1, -(-rows.count() // ROWS_PER_TASK)) for side, rows in (("before", before), ("now", now))}
+
     def values(rows: DataFrame, side: str) -> DataFrame:
+        # Several pieces per task even out the tasks. Equal rows share a piece.
+        piece = F.pmod(F.xxhash64(*spec.columns), F.lit(8 * tasks[side])).alias("piece")
+        dealt = rows.select(*spec.columns, piece).repartition(tasks[side], "piece")
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in spec.columns])
-        counted = rows.select(F.explode(pairs).alias("p")).groupBy("p.column_name", "p.value").agg(F.count("*").alias("n"))
+        counted = (dealt.distinct() if side == "before" else dealt).select("piece", F.explode(pairs).alias("p")).groupBy("piece", "p.column_name", "p.value").agg(F.count("*").alias("n"))
         return counted.select("column_name", "value", *[(F.col("n") if s == side else F.lit(0)).cast("long").alias(s) for s in ("before", "now")])
 
     # Every column has a result, also where both snapshots are empty.
     columns = before.sparkSession.createDataFrame([(c, None, 0, 0) for c in spec.columns], "column_name string, value string, before long, now long")
-    both = values(before, "before").unionByName(values(now, "now")).unionByName(columns).groupBy("column_name", "value").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
+    counted = values(before, "before").unionByName(values(now, "now")).unionByName(columns).repartition(sum(tasks.values()), "column_name", "value")
+    both = counted.groupBy("column_name", "value").agg(F.sum("before").alias("before"), F.sum("now").alias("now"))
     known, total = F.col("value").isNotNull(), lambda condition, c: F.sum(F.when(condition, F.col(c)).otherwise(0))
     return both.groupBy("column_name").agg(
         F.sum("before").alias("rows_before"), F.sum("now").alias("rows_now"), total(~known, "before").alias("nulls_before"), total(~known, "now").alias("nulls_now"),
