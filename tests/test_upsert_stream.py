@@ -11,7 +11,7 @@ from tidemark.operators.latest import latest_per_key
 from tidemark.plans.layers import read_stored
 from tidemark.plans.upsert import merge_latest, upsert_current
 from tidemark.sources.history import append_history, read_history
-from tidemark.sources.versions import pending_changes, publish, read_changes, read_version, versions
+from tidemark.sources.versions import changes_root, pending_changes, publish, read_changes, read_version, versions
 from tidemark.streaming.current import fold_changes, stream_current
 from tidemark.tables import PARTITION_COLUMNS, PRODUCTS
 
@@ -123,3 +123,14 @@ def test_micro_batches_write_only_their_own_rows_until_folded(spark):
     assert versions(spark, current_root) == [0, 1] and not pending_changes(spark, current_root)
     expected = _rows(latest_per_key(stored.unionByName(arrivals[0]).unionByName(arrivals[1]).unionByName(arrivals[2]), "product_id"))
     assert _rows(read_version(spark, current_root)) == _rows(read_stored(spark, current_root, PRODUCTS)) == expected
+
+
+def test_stored_changes_are_sorted_only_after_rows_met_by_key(spark):
+    current_root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    publish(products_history(spark, [(1, "a", T1, "r1"), (2, "b", T1, "r1")]), current_root, PARTITION_COLUMNS)
+    publish(products_history(spark, [(1, "a2", T2, "r2")]), changes_root(spark, current_root))
+    current = read_stored(spark, current_root, PRODUCTS)
+    # Below the shuffle a task would sort a whole scan split, which can be far larger than a shuffle partition.
+    above, below = current._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below
+    assert _rows(current) == [(1, "a2", "r2"), (2, "b", "r1")]

@@ -110,7 +110,9 @@ def read_stored(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     if not changes:
         return parts[0]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return latest_per_key(rows, spec.key, spec.history_name)
+    # Each part holds a key at most once, so reducing before the shuffle would
+    # drop little and sort whole scan splits; the rows go to their key's task first.
+    return latest_per_key(rows.repartition(spec.key), spec.key, spec.history_name)
 
 
 def read_current(spark: SparkSession, current_root: str, spec: TableSpec, version: int | None = None) -> DataFrame:
